@@ -44,33 +44,53 @@ def _millis_to_ts(ms: Column) -> Column:
     return F.timestamp_micros(F.try_multiply(ms, F.lit(1000)))
 
 
-def parse_reading_json(text: Column) -> dict[str, Column]:
-    """Strictly decode one JSON reading held in ``text``.
-
-    Returns the columns ``parsed`` (text is one JSON object), ``missing``
-    (a required field is absent, null or of the wrong kind), ``bad_int``
-    (temp or timestamp not a valid integer) and the typed values
-    ``device_type``, ``device_id``, ``temp`` and ``ts``.
+def with_parsed_reading(df: DataFrame, text: Column, prefix: str = "_p") -> DataFrame:
+    """Strictly decode the JSON reading held in ``text`` into staged columns.
+
+    Adds ``<prefix>_parsed`` (text is one JSON object), ``<prefix>_missing``
+    (a required field is absent, null or of the wrong kind),
+    ``<prefix>_bad_int`` (temp or timestamp not a valid integer) and the
+    typed ``<prefix>_device_type``, ``<prefix>_device_id``, ``<prefix>_temp``
+    and ``<prefix>_ts``. The parse and the type probes are separate
+    projections, so the JSON is parsed once per row even though many
+    conditional expressions read it.
     """
-    obj = json_object_fields(text, READING_FIELDS)
-    kinds = {f: variant_kind(obj[f]) for f in READING_FIELDS}
-    device_type = variant_scalar_text(obj["deviceType"], kinds["deviceType"])
-    device_id = variant_scalar_text(obj["deviceID"], kinds["deviceID"])
-    temp = variant_strict_int(obj["temp"], kinds["temp"], 32)
-    ms = variant_strict_int(obj["timestamp"], kinds["timestamp"], 64)
-    def absent(f: str) -> Column:
-        return kinds[f].isNull() | (kinds[f] == "null")
+    obj = f"{prefix}_obj"
+    staged = df.withColumn(obj, json_object_fields(text, READING_FIELDS))
+    kind = {f: f"{prefix}_k_{f}" for f in READING_FIELDS}
+    staged = staged.select("*", *[variant_kind(F.col(obj)[f]).alias(kind[f]) for f in READING_FIELDS])
 
-    missing = device_type.isNull() | device_id.isNull() | absent("temp") | absent("timestamp")
-    return {
-        "parsed": obj.isNotNull(),
-        "missing": missing,
-        "bad_int": temp.isNull() | ms.isNull(),
-        "device_type": device_type,
-        "device_id": device_id,
-        "temp": temp,
-        "ts": _millis_to_ts(ms),
-    }
+    def field(f: str) -> Column:
+        return F.col(obj)[f]
+
+    def absent(f: str) -> Column:
+        return F.col(kind[f]).isNull() | (F.col(kind[f]) == "null")
+
+    device_type = variant_scalar_text(field("deviceType"), F.col(kind["deviceType"]))
+    device_id = variant_scalar_text(field("deviceID"), F.col(kind["deviceID"]))
+    temp = variant_strict_int(field("temp"), F.col(kind["temp"]), 32)
+    ms = variant_strict_int(field("timestamp"), F.col(kind["timestamp"]), 64)
+    staged = staged.select(
+        "*",
+        F.col(obj).isNotNull().alias(f"{prefix}_parsed"),
+        device_type.alias(f"{prefix}_device_type"),
+        device_id.alias(f"{prefix}_device_id"),
+        temp.alias(f"{prefix}_temp"),
+        ms.alias(f"{prefix}_ms"),
+    )
+    missing = (
+        F.col(f"{prefix}_device_type").isNull()
+        | F.col(f"{prefix}_device_id").isNull()
+        | absent("temp")
+        | absent("timestamp")
+    )
+    bad_int = F.col(f"{prefix}_temp").isNull() | F.col(f"{prefix}_ms").isNull()
+    return staged.select(
+        "*",
+        missing.alias(f"{prefix}_missing"),
+        bad_int.alias(f"{prefix}_bad_int"),
+        _millis_to_ts(F.col(f"{prefix}_ms")).alias(f"{prefix}_ts"),
+    ).drop(obj, f"{prefix}_ms", *kind.values())
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -82,40 +102,38 @@ def decode_records(records: DataFrame) -> DataFrame:
     here; :func:`valid_readings` and :func:`distinct_readings` do that after
     decoding, so the shuffle carries narrow rows rather than raw payloads.
     """
-    text = F.col("value").cast("string")
-    utf8 = is_utf8("value")
     staged = records_of(records, READINGS_TOPIC).select(
         "topic",
         "partition",
         "offset",
         F.col("timestamp").cast("timestamp").alias("log_ts"),
         "value",
-        utf8.alias("_utf8"),
+        is_utf8("value").alias("_utf8"),
     )
-    p = parse_reading_json(F.when(F.col("_utf8"), text))
+    parsed = with_parsed_reading(staged, F.when(F.col("_utf8"), F.col("value").cast("string")))
     reason = (
         F.when(F.col("value").isNull(), F.lit("empty"))
-        .when(~F.col("_utf8") | ~p["parsed"], F.lit("malformed"))
-        .when(p["missing"], F.lit("missing_field"))
-        .when(p["bad_int"], F.lit("bad_integer"))
+        .when(~F.col("_utf8") | ~F.col("_p_parsed"), F.lit("malformed"))
+        .when(F.col("_p_missing"), F.lit("missing_field"))
+        .when(F.col("_p_bad_int"), F.lit("bad_integer"))
     )
-    decoded = staged.select(
+    decoded = F.struct(
         "topic",
         "partition",
         "offset",
         "log_ts",
-        "value",
-        p["ts"].alias("ts"),
-        p["device_type"].alias("device_type"),
-        p["device_id"].alias("device_id"),
-        p["temp"].alias("temp"),
+        F.col("_p_ts").alias("ts"),
+        F.col("_p_device_type").alias("device_type"),
+        F.col("_p_device_id").alias("device_id"),
+        F.col("_p_temp").alias("temp"),
         reason.alias("reason"),
+        F.when(reason.isNotNull(), utf8_text("value")).alias("value_text"),
     )
-    return decoded.select(
-        *READING_COLUMNS,
-        "reason",
-        F.when(F.col("reason").isNotNull(), utf8_text("value")).alias("value_text"),
-    )
+    # One-row generator: later filters on decoded columns (such as
+    # "reason is null") stay above it instead of being pushed into the
+    # decoding projection, where the optimizer would inline -- and re-run --
+    # the JSON parse once per condition.
+    return parsed.select(F.inline(F.array(decoded)))
 
 
 def valid_readings(records: DataFrame) -> DataFrame:

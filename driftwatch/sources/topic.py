@@ -36,10 +36,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores over all cores.
+
+    Large tables already arrive in many splits and are returned unchanged; a
+    small table stored as one row group would otherwise decode in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed log table, with log time as a TIMESTAMP."""
     df = spark.read.parquet(table_path(data_dir, "topic_records"))
-    return df.withColumn("timestamp", F.col("timestamp").cast("timestamp"))
+    return spread_scan(df.withColumn("timestamp", F.col("timestamp").cast("timestamp")))
 
 
 def read_kafka(spark: SparkSession, servers: str, topics: str, starting: str = "earliest") -> DataFrame:
