@@ -160,9 +160,8 @@ def fail_on_reject(decoded: DataFrame) -> DataFrame:
         F.lit(": "),
         F.col("reason"),
     )
-    return decoded.withColumn(
-        "reason", F.when(F.col("reason").isNotNull(), F.raise_error(message)).cast("string")
-    ).select(*READING_COLUMNS)
+    checked = decoded.withColumn("_check", F.when(F.col("reason").isNotNull(), F.raise_error(message)))
+    return checked.where(F.col("_check").isNull()).select(*READING_COLUMNS)
 
 
 def write_decoded(decoded: DataFrame, readings_table: str, rejects_table: str, mode: str = "overwrite") -> None:

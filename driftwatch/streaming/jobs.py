@@ -1,0 +1,340 @@
+"""Structured Streaming jobs over the message log and landed packets.
+
+Each job reads a stream, writes its tables through ``foreachBatch`` into
+``<out>/<table>/batch_id=<n>`` (a replayed micro-batch overwrites its own
+folder, so output is exactly once), keeps progress and state in its
+checkpoint folder, and can be stopped and started again at any point.
+``run_available_now`` processes what is available and stops; the same
+query definitions run continuously with any other trigger.
+"""
+
+from __future__ import annotations
+
+from typing import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from driftwatch.functions.text import strict_int
+from driftwatch.operators import routing
+from driftwatch.operators.readings import READING_COLUMNS, REJECT_COLUMNS, decode_records
+from driftwatch.operators.rules import scoped_readings, valid_rules
+from driftwatch.sources import packets
+from driftwatch.sources.topic import NUMBERS_TOPIC, RECORD_COLUMNS, RECORD_ID, records_of
+from driftwatch.streaming.processors import OUTPUT_SCHEMA, RepetitionProcessor, WindowCountProcessor
+from driftwatch.streaming.sources import use_rocksdb_state
+
+WATERMARK_DELAY = "4 hours"
+
+ALERT_COLUMNS = [
+    "device_type", "device_id", "first_ts", "last_ts", "first_partition", "first_offset",
+    "last_partition", "last_offset", "temps",
+]
+LATE_COLUMNS = ["topic", "partition", "offset", "log_ts", "ts", "device_type", "device_id", "temp"]
+LATE_SCHEMA = (
+    "topic STRING, partition INT, offset BIGINT, log_ts TIMESTAMP, ts TIMESTAMP, "
+    "device_type STRING, device_id STRING, temp INT"
+)
+
+
+# --- running and sinking ------------------------------------------------------------
+
+
+def table_writer(out_dir: str, tables: dict[str, Callable[[DataFrame], DataFrame]]):
+    """foreachBatch function writing each named table of a micro-batch to its own batch folder."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for name, shape in tables.items():
+                shape(batch).write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return write
+
+
+def run_available_now(stream: DataFrame, checkpoint: str, writer) -> None:
+    """Process everything available now, then stop; progress and state stay in ``checkpoint``."""
+    query = (
+        stream.writeStream.foreachBatch(writer)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def read_table(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
+    """All micro-batches of one output table (``batch_id`` column included)."""
+    return spark.read.schema(f"{schema}, batch_id BIGINT").parquet(f"{out_dir}/{name}")
+
+
+# --- record-level jobs ------------------------------------------------------------
+
+
+def record_dedup_stream(records: DataFrame) -> DataFrame:
+    """Each log record once across all runs, keyed by (topic, partition, offset).
+
+    The seen keys are kept in the state store. Repeats can arrive any time
+    later, so the state is not bounded by a watermark.
+    """
+    return records.dropDuplicates(RECORD_ID)
+
+
+def record_tables(out_dir: str):
+    return table_writer(out_dir, {"records": lambda b: b.select(*RECORD_COLUMNS)})
+
+
+def ingest_stream(records: DataFrame) -> DataFrame:
+    """Decoded readings and rejects, each log record once across restarts."""
+    return decode_records(record_dedup_stream(records_of(records, "device-readings")))
+
+
+def ingest_tables(out_dir: str):
+    return table_writer(
+        out_dir,
+        {
+            "readings": lambda b: b.where(F.col("reason").isNull()).select(*READING_COLUMNS),
+            "rejects": lambda b: b.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS),
+        },
+    )
+
+
+def numbers_stream(records: DataFrame, positions: DataFrame | None = None) -> DataFrame:
+    """Stateless decode of the number topic from a group's start positions (static table)."""
+    recs = records_of(records, NUMBERS_TOPIC)
+    if positions is not None:
+        recs = recs.join(F.broadcast(positions), ["topic", "partition"], "left").where(
+            F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
+        ).drop("start_offset")
+    text = F.make_valid_utf8(F.col("value").cast("string"))
+    number = strict_int(text, 32)
+    return recs.select(
+        "partition",
+        "offset",
+        F.col("timestamp").alias("log_ts"),
+        text.alias("text"),
+        number.alias("number"),
+        F.when(text.isNull(), F.lit("empty")).when(number.isNull(), F.lit("not_integer")).alias("reason"),
+    )
+
+
+def numbers_tables(spark: SparkSession, out_dir: str, threshold: int = 50):
+    """Report and rejects, with landing repeats dropped against what earlier batches wrote.
+
+    The job keeps no streaming state: each micro-batch drops rows already in
+    the report or rejects table (an anti-join on partition and offset).
+    """
+
+    def existing(name: str) -> DataFrame | None:
+        try:
+            return spark.read.parquet(f"{out_dir}/{name}").select("partition", "offset")
+        except Exception:
+            return None
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.dropDuplicates(["partition", "offset"])
+        for name in ("report", "rejects"):
+            seen = existing(name)
+            if seen is not None:
+                prior = seen.where(F.col("batch_id") != batch_id) if "batch_id" in seen.columns else seen
+                batch = batch.join(prior.select("partition", "offset"), ["partition", "offset"], "left_anti")
+        batch.persist()
+        try:
+            batch.where(F.col("number") > threshold).select("partition", "offset", "log_ts", "text").write.mode(
+                "overwrite"
+            ).parquet(f"{out_dir}/report/batch_id={batch_id}")
+            batch.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
+                f"{out_dir}/rejects/batch_id={batch_id}"
+            )
+        finally:
+            batch.unpersist()
+
+    return write
+
+
+# --- event-time jobs ----------------------------------------------------------------
+
+
+def _processor_input(events: DataFrame) -> DataFrame:
+    return events.withColumn("ts_ms", F.unix_millis("ts")).withColumn("log_ms", F.unix_millis("log_ts"))
+
+
+def _qualifying_or_beat(condition: Column) -> Column:
+    # Heartbeats must reach the stateful operator to move time; a reference
+    # to the event-time column keeps the optimizer from pushing this filter
+    # below the watermark, so every reading advances event time.
+    return (F.col("kind") == "heartbeat") | F.coalesce(condition, F.lit(False)) | F.col("ts").isNull()
+
+
+def repetition_stream(
+    events: DataFrame,
+    condition: Column,
+    occurrences: int,
+    duration_ms: int,
+    keys: list[str] | None = None,
+    delay: str = WATERMARK_DELAY,
+) -> DataFrame:
+    """Streaming repetition detector for one rule over event-time readings (see RepetitionProcessor)."""
+    keys = keys or []
+    staged = _processor_input(events).withWatermark("ts", delay).where(_qualifying_or_beat(condition))
+    staged = staged.select(
+        "*",
+        F.lit(None).cast("bigint").alias("rule_id"),
+        F.lit(occurrences).alias("rule_n"),
+        F.lit(duration_ms).cast("bigint").alias("rule_d_ms"),
+    )
+    grouping = keys if keys else [F.lit(0).alias("_all")]
+    return (
+        staged.groupBy(*grouping)
+        .transformWithStateInPandas(RepetitionProcessor(), OUTPUT_SCHEMA, "append", "EventTime")
+    )
+
+
+def rule_stream(events: DataFrame, rules: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Streaming detector for every valid rule of a (static) rule table, each in its scope."""
+    readings = events.where(F.col("kind") == "reading")
+    paired = scoped_readings(readings, valid_rules(rules)).select(
+        *events.columns,
+        "rule_id",
+        F.col("_rule_n").alias("rule_n"),
+        (F.col("_rule_d") / 1000).cast("bigint").alias("rule_d_ms"),
+        "key_type",
+        "key_id",
+    )
+    beats = events.where(F.col("kind") == "heartbeat").select(
+        *events.columns,
+        F.lit(None).cast("bigint").alias("rule_id"),
+        F.lit(None).cast("int").alias("rule_n"),
+        F.lit(None).cast("bigint").alias("rule_d_ms"),
+        F.lit(None).cast("string").alias("key_type"),
+        F.lit(None).cast("string").alias("key_id"),
+    )
+    staged = _processor_input(paired.unionByName(beats))
+    return (
+        staged.withWatermark("ts", delay)
+        .groupBy("rule_id", "key_type", "key_id")
+        .transformWithStateInPandas(RepetitionProcessor(), OUTPUT_SCHEMA, "append", "EventTime")
+    )
+
+
+def window_count_stream(
+    events: DataFrame,
+    width_ms: int = 15_000,
+    keys: list[str] | None = None,
+    condition: Column | None = None,
+    delay: str = WATERMARK_DELAY,
+) -> DataFrame:
+    """Streaming tumbling-window counts per key; each window emitted once, when closed."""
+    keys = keys or []
+    staged = _processor_input(events).withWatermark("ts", delay)
+    if condition is not None:
+        staged = staged.where(_qualifying_or_beat(condition))
+    start = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(width_ms))
+    staged = staged.withColumn("window_start_ms", start).withColumn("window_end_ms", start + width_ms)
+    return (
+        staged.groupBy(*keys, "window_start_ms")
+        .transformWithStateInPandas(WindowCountProcessor(), OUTPUT_SCHEMA, "append", "EventTime")
+    )
+
+
+def _ms(col: str) -> Column:
+    return F.timestamp_millis(F.col(col))
+
+
+def alert_rows(batch: DataFrame, with_rule: bool = False) -> DataFrame:
+    cols = [
+        F.col("device_type"), F.col("device_id"),
+        _ms("first_ms").alias("first_ts"), _ms("last_ms").alias("last_ts"),
+        "first_partition", "first_offset", "last_partition", "last_offset", "temps",
+    ]
+    if with_rule:
+        cols = ["rule_id"] + cols
+    return batch.where(F.col("kind") == "alert").select(*cols)
+
+
+def late_rows(batch: DataFrame) -> DataFrame:
+    return batch.where(F.col("kind") == "late").select(
+        "topic", "partition", "offset", _ms("log_ms").alias("log_ts"), _ms("ts_ms").alias("ts"),
+        "device_type", "device_id", "temp",
+    )
+
+
+def late_counts(late: DataFrame) -> DataFrame:
+    """Rows dropped behind the watermark per micro-batch, with the running total.
+
+    ``late`` is a late-rows table read with its ``batch_id``; the per-batch
+    table is small (one row per micro-batch with drops).
+    """
+    from pyspark.sql import Window
+
+    per_batch = late.groupBy("batch_id").agg(F.count(F.lit(1)).alias("late_rows"))
+    running = F.sum("late_rows").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0))
+    return per_batch.withColumn("total_late_rows", running.cast("bigint"))
+
+
+def window_rows(batch: DataFrame, keys: list[str]) -> DataFrame:
+    return batch.where(F.col("kind") == "window").select(
+        *keys, _ms("window_start_ms").alias("window_start"), _ms("window_end_ms").alias("window_end"), "n", "cold"
+    )
+
+
+def alert_tables(out_dir: str, with_rule: bool = False):
+    return table_writer(out_dir, {"alerts": lambda b: alert_rows(b, with_rule), "late": late_rows})
+
+
+def window_tables(out_dir: str, keys: list[str]):
+    return table_writer(out_dir, {"windows": lambda b: window_rows(b, keys), "late": late_rows})
+
+
+def routed_fan_out(events: DataFrame, route: str = "1") -> DataFrame:
+    """Type-A readings split into routes; the one routed stream both jobs of a fan-out read."""
+    readings = events.where(F.col("kind") == "reading")
+    routed = routing.select_route(routing.split_routes(routing.of_type(readings)), route).drop("routes")
+    return routed.unionByName(events.where(F.col("kind") == "heartbeat"))
+
+
+def route_sink_tables(out_dir: str):
+    """The readings branch of a fan-out: every routed reading of each micro-batch, late ones included."""
+    return table_writer(
+        out_dir,
+        {"routed": lambda b: b.where(F.col("kind") == "reading").select(*READING_COLUMNS)},
+    )
+
+
+# --- packets --------------------------------------------------------------------------
+
+
+def packet_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 5) -> DataFrame:
+    """Landed packet files as a stream, at most ``files_per_batch`` files per micro-batch."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+def packet_tables(out_dir: str):
+    """Packets, their readings and rejects, written per micro-batch."""
+
+    def shapes(batch: DataFrame) -> dict[str, DataFrame]:
+        ingested = packets.ingest(batch)
+        decoded = packets.decode_lines(packets.packet_lines(ingested))
+        return {
+            "packets": ingested,
+            "readings": packets.packet_readings(decoded),
+            "rejects": packets.packet_rejects(decoded),
+        }
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for name, df in shapes(batch).items():
+                df.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return write
+
+
+def prepare(spark: SparkSession) -> None:
+    """Session settings the event-time jobs need."""
+    use_rocksdb_state(spark)
+

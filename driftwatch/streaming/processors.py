@@ -1,0 +1,255 @@
+"""Keyed event-time processors for ``transformWithStateInPandas``.
+
+Both processors apply one lateness rule: a row whose event time is below
+the current watermark (more than the delay behind the largest event time of
+earlier micro-batches) is emitted as a ``late`` row and takes no part in
+the result. Everything else is final once the watermark passes it, and only
+then does it affect an emitted result, so each result row is emitted once.
+
+All times inside the processors are epoch milliseconds.
+"""
+
+from __future__ import annotations
+
+from typing import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+from driftwatch.session import ship_by_value
+
+# Processors run in Python workers; ship their code with the job.
+ship_by_value(__name__)
+
+OUTPUT_SCHEMA = (
+    "kind STRING, rule_id BIGINT, device_type STRING, device_id STRING, "
+    "window_start_ms BIGINT, window_end_ms BIGINT, n BIGINT, cold BIGINT, "
+    "first_ms BIGINT, last_ms BIGINT, first_partition INT, first_offset BIGINT, "
+    "last_partition INT, last_offset BIGINT, temps STRING, "
+    "topic STRING, partition INT, offset BIGINT, log_ms BIGINT, ts_ms BIGINT, temp INT"
+)
+OUTPUT_COLUMNS = [c.strip().split(" ")[0] for c in OUTPUT_SCHEMA.split(",")]
+
+EVENT_STATE = "ts_ms BIGINT, partition INT, offset BIGINT, log_ms BIGINT, device_type STRING, device_id STRING, temp INT"
+_EVENT_FIELDS = ["ts_ms", "partition", "offset", "log_ms", "device_type", "device_id", "temp"]
+
+
+_DTYPES = {
+    name: {"STRING": "object", "BIGINT": "Int64", "INT": "Int32"}[kind]
+    for name, kind in (c.strip().split(" ") for c in OUTPUT_SCHEMA.split(","))
+}
+
+
+def _frame(rows: list[dict]) -> pd.DataFrame:
+    """Output rows as a frame with nullable column types matching OUTPUT_SCHEMA."""
+    frame = pd.DataFrame(rows, columns=OUTPUT_COLUMNS)
+    return frame.astype(_DTYPES)
+
+
+def _late_row(r: dict, rule_id) -> dict:
+    return {
+        "kind": "late",
+        "rule_id": rule_id,
+        "topic": r.get("topic"),
+        "partition": r["partition"],
+        "offset": r["offset"],
+        "log_ms": r["log_ms"],
+        "ts_ms": r["ts_ms"],
+        "device_type": r["device_type"],
+        "device_id": r["device_id"],
+        "temp": r["temp"],
+    }
+
+
+def _split_late(rows: Iterator[pd.DataFrame], watermark: int) -> tuple[list[dict], list[dict], dict]:
+    """Separate heartbeats (ignored), late rows and on-time rows; also return per-key parameters."""
+    late, on_time, params = [], [], {}
+    for pdf in rows:
+        for r in pdf.to_dict("records"):
+            if r["kind"] != "reading":
+                continue
+            for name in ("rule_id", "rule_n", "rule_d_ms", "window_start_ms", "window_end_ms"):
+                if name in r and r[name] is not None and not pd.isna(r[name]):
+                    params[name] = int(r[name])
+            if r["ts_ms"] < watermark:
+                late.append(r)
+            else:
+                on_time.append(r)
+    return late, on_time, params
+
+
+class RepetitionProcessor(StatefulProcessor):
+    """Streaming form of the repetition detector, for one key.
+
+    On-time qualifying events wait in a buffer until the watermark passes
+    them; released events are matched in (time, partition, offset) order
+    with the same acceptance rule as the batch detector. Between releases
+    the state holds the last N - 1 released events and how many upcoming
+    events the last match still covers. A key whose events are all older
+    than the duration behind the watermark is cleared.
+
+    N and D come from the rows (``rule_n``, ``rule_d_ms``) so one query can
+    serve many rules keyed by rule id.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.buffer = handle.getListState("buffer", EVENT_STATE)
+        self.tail = handle.getListState("tail", EVENT_STATE)
+        self.meta = handle.getValueState(
+            "meta", "rule_id BIGINT, rule_n INT, rule_d_ms BIGINT, covered INT, timer BIGINT"
+        )
+
+    def _load_meta(self) -> dict:
+        if self.meta.exists():
+            rid, n, d, covered, timer = self.meta.get()
+            return {"rule_id": rid, "rule_n": n, "rule_d_ms": d, "covered": covered, "timer": timer}
+        return {"rule_id": None, "rule_n": None, "rule_d_ms": None, "covered": 0, "timer": None}
+
+    def _save_meta(self, m: dict) -> None:
+        self.meta.update((m["rule_id"], m["rule_n"], m["rule_d_ms"], m["covered"], m["timer"]))
+
+    def _schedule(self, m: dict, at: int | None) -> None:
+        if m["timer"] is not None and m["timer"] != at:
+            self.handle.deleteTimer(m["timer"])
+        if at is not None and m["timer"] != at:
+            self.handle.registerTimer(at)
+        m["timer"] = at
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        watermark = timerValues.getCurrentWatermarkInMs()
+        late, on_time, params = _split_late(rows, watermark)
+        m = self._load_meta()
+        for name in ("rule_id", "rule_n", "rule_d_ms"):
+            if name in params:
+                m[name] = params[name]
+        out = [_late_row(r, m["rule_id"]) for r in late]
+        if on_time:
+            self.buffer.appendList([tuple(r[f] for f in _EVENT_FIELDS) for r in on_time])
+            earliest = min(r["ts_ms"] for r in on_time) + 1
+            if m["timer"] is None or earliest < m["timer"]:
+                self._schedule(m, earliest)
+        self._save_meta(m)
+        if out:
+            yield _frame(out)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        watermark = timerValues.getCurrentWatermarkInMs()
+        m = self._load_meta()
+        m["timer"] = None
+        pending = [dict(zip(_EVENT_FIELDS, e)) for e in self.buffer.get()] if self.buffer.exists() else []
+        ready = [e for e in pending if e["ts_ms"] < watermark]
+        waiting = [e for e in pending if e["ts_ms"] >= watermark]
+        ready.sort(key=lambda e: (e["ts_ms"], e["partition"], e["offset"]))
+        seen, released = set(), []
+        for e in ready:
+            ident = (e["device_type"], e["device_id"], e["ts_ms"], e["temp"])
+            if ident not in seen:
+                seen.add(ident)
+                released.append(e)
+        n, d = m["rule_n"], m["rule_d_ms"]
+        tail = [dict(zip(_EVENT_FIELDS, e)) for e in self.tail.get()] if self.tail.exists() else []
+        out = []
+        for e in released:
+            window = (tail + [e])[-n:]
+            candidate = len(window) == n and e["ts_ms"] - window[0]["ts_ms"] < d
+            if m["covered"] == 0 and candidate:
+                out.append(self._match(window, m["rule_id"]))
+                m["covered"] = n - 1
+            else:
+                m["covered"] = max(m["covered"] - 1, 0)
+            tail = window[-(n - 1):] if n > 1 else []
+        if tail and tail[-1]["ts_ms"] < watermark - d:
+            tail, m["covered"] = [], 0
+        self.buffer.clear()
+        if waiting:
+            self.buffer.put([tuple(e[f] for f in _EVENT_FIELDS) for e in waiting])
+        self.tail.clear()
+        if tail:
+            self.tail.put([tuple(e[f] for f in _EVENT_FIELDS) for e in tail])
+        if waiting:
+            self._schedule(m, min(e["ts_ms"] for e in waiting) + 1)
+        elif tail:
+            self._schedule(m, tail[-1]["ts_ms"] + d + 1)
+        if not waiting and not tail:
+            self.meta.clear()
+        else:
+            self._save_meta(m)
+        if out:
+            yield _frame(out)
+
+    @staticmethod
+    def _match(window: list[dict], rule_id) -> dict:
+        first, last = window[0], window[-1]
+        return {
+            "kind": "alert",
+            "rule_id": rule_id,
+            "device_type": first["device_type"],
+            "device_id": first["device_id"],
+            "first_ms": first["ts_ms"],
+            "last_ms": last["ts_ms"],
+            "first_partition": first["partition"],
+            "first_offset": first["offset"],
+            "last_partition": last["partition"],
+            "last_offset": last["offset"],
+            "temps": " ".join(str(e["temp"]) for e in window),
+        }
+
+    def close(self) -> None:
+        pass
+
+
+class WindowCountProcessor(StatefulProcessor):
+    """Streaming count of distinct readings (and cold ones) for one key and tumbling window.
+
+    The key includes the window start. Each reading identity counts once;
+    the window's row is emitted once, when the watermark reaches its end.
+    """
+
+    def __init__(self, cold_below: int = 21):
+        self.cold_below = cold_below
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.seen = handle.getMapState(
+            "seen", "device_type STRING, device_id STRING, ts_ms BIGINT, temp INT", "one INT"
+        )
+        self.meta = handle.getValueState("meta", "device_type STRING, device_id STRING, start_ms BIGINT, end_ms BIGINT")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        watermark = timerValues.getCurrentWatermarkInMs()
+        late, on_time, params = _split_late(rows, watermark)
+        out = [_late_row(r, None) for r in late]
+        if on_time:
+            if not self.meta.exists():
+                first = on_time[0]
+                self.meta.update((first["device_type"], first["device_id"], params["window_start_ms"], params["window_end_ms"]))
+                self.handle.registerTimer(params["window_end_ms"])
+            for r in on_time:
+                self.seen.updateValue((r["device_type"], r["device_id"], r["ts_ms"], r["temp"]), (1,))
+        if out:
+            yield _frame(out)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if not self.meta.exists():
+            return
+        device_type, device_id, start, end = self.meta.get()
+        idents = list(self.seen.keys())
+        n = len(idents)
+        cold = sum(1 for ident in idents if ident[3] < self.cold_below)
+        self.seen.clear()
+        self.meta.clear()
+        yield _frame([
+            {
+                "kind": "window",
+                "device_type": device_type,
+                "device_id": device_id,
+                "window_start_ms": start,
+                "window_end_ms": end,
+                "n": n,
+                "cold": cold,
+            }
+        ])
+
+    def close(self) -> None:
+        pass
