@@ -186,9 +186,10 @@ def repetition_stream(
         F.lit(duration_ms).cast("bigint").alias("rule_d_ms"),
     )
     grouping = keys if keys else [F.lit(0).alias("_all")]
+    device = (keys.index("device_type"), keys.index("device_id")) if {"device_type", "device_id"} <= set(keys) else None
     return (
         staged.groupBy(*grouping)
-        .transformWithStateInPandas(RepetitionProcessor(), OUTPUT_SCHEMA, "append", "EventTime")
+        .transformWithStateInPandas(RepetitionProcessor(device), OUTPUT_SCHEMA, "append", "EventTime")
     )
 
 
@@ -215,7 +216,7 @@ def rule_stream(events: DataFrame, rules: DataFrame, delay: str = WATERMARK_DELA
     return (
         staged.withWatermark("ts", delay)
         .groupBy("rule_id", "key_type", "key_id")
-        .transformWithStateInPandas(RepetitionProcessor(), OUTPUT_SCHEMA, "append", "EventTime")
+        .transformWithStateInPandas(RepetitionProcessor((1, 2)), OUTPUT_SCHEMA, "append", "EventTime")
     )
 
 

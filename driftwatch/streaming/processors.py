@@ -89,9 +89,15 @@ class RepetitionProcessor(StatefulProcessor):
     than the duration behind the watermark is cleared.
 
     N and D come from the rows (``rule_n``, ``rule_d_ms``) so one query can
-    serve many rules keyed by rule id.
+    serve many rules keyed by rule id. ``key_device`` gives the positions of
+    the device type and ID in the grouping key; a match reports those (null
+    for a rule over its whole scope). Without it, the first event's device
+    is reported.
     """
 
+    def __init__(self, key_device: tuple[int, int] | None = None):
+        self.key_device = key_device
+
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.buffer = handle.getListState("buffer", EVENT_STATE)
@@ -154,7 +160,7 @@ class RepetitionProcessor(StatefulProcessor):
             window = (tail + [e])[-n:]
             candidate = len(window) == n and e["ts_ms"] - window[0]["ts_ms"] < d
             if m["covered"] == 0 and candidate:
-                out.append(self._match(window, m["rule_id"]))
+                out.append(self._match(window, m["rule_id"], self._device(key, window)))
                 m["covered"] = n - 1
             else:
                 m["covered"] = max(m["covered"] - 1, 0)
@@ -178,14 +184,19 @@ class RepetitionProcessor(StatefulProcessor):
         if out:
             yield _frame(out)
 
+    def _device(self, key, window: list[dict]) -> tuple:
+        if self.key_device is None:
+            return window[0]["device_type"], window[0]["device_id"]
+        return key[self.key_device[0]], key[self.key_device[1]]
+
     @staticmethod
-    def _match(window: list[dict], rule_id) -> dict:
+    def _match(window: list[dict], rule_id, device: tuple) -> dict:
         first, last = window[0], window[-1]
         return {
             "kind": "alert",
             "rule_id": rule_id,
-            "device_type": first["device_type"],
-            "device_id": first["device_id"],
+            "device_type": device[0],
+            "device_id": device[1],
             "first_ms": first["ts_ms"],
             "last_ms": last["ts_ms"],
             "first_partition": first["partition"],

@@ -33,6 +33,9 @@ def readings(spark, rows):
 
 
 def seconds(ts):
+    """Seconds after BASE of a collected timestamp (naive values are UTC in these tests)."""
+    if ts.tzinfo is None:
+        ts = ts.replace(tzinfo=dt.timezone.utc)
     return (ts - BASE).total_seconds()
 
 

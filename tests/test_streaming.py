@@ -1,0 +1,88 @@
+"""Streaming jobs on a landing folder of made-up log records: late rows, restarts and heartbeats."""
+
+import datetime as dt
+import json
+import os
+
+from driftwatch.operators import routing
+from driftwatch.sources.topic import RECORD_SCHEMA
+from driftwatch.streaming import jobs
+from driftwatch.streaming.sources import HEARTBEAT_TOPIC, event_time_readings, landed_records
+from tests.helpers import BASE
+
+EPOCH_MS = int(BASE.timestamp() * 1000)
+
+
+def _payload(temp, sec, device="1", dtype="A"):
+    # A made-up device reading.
+    return json.dumps(
+        {"deviceType": dtype, "temp": temp, "deviceID": device, "timestamp": EPOCH_MS + int(sec * 1000)}
+    ).encode()
+
+
+def _land(spark, folder, name, rows):
+    data = []
+    for partition, offset, log_sec, payload, topic in rows:
+        data.append((None, payload, topic, partition, offset, BASE + dt.timedelta(seconds=log_sec), 0))
+    spark.createDataFrame(data, RECORD_SCHEMA).coalesce(1).write.parquet(f"{folder}/{name}")
+
+
+def _reading(partition, offset, sec, temp, log_sec=None, device="1"):
+    return (partition, offset, sec if log_sec is None else log_sec, _payload(temp, sec, device), "device-readings")
+
+
+def test_detector_stream_with_restart_late_row_and_heartbeat(spark, scratch):
+    jobs.prepare(spark)
+    land, out, ckpt = f"{scratch}/land", f"{scratch}/out", f"{scratch}/ckpt"
+    os.makedirs(land)
+
+    def run():
+        stream = jobs.repetition_stream(
+            event_time_readings(landed_records(spark, f"{land}/*")), routing.is_cold(21), 2, 60_000,
+            keys=["device_type", "device_id"], delay="1 hour",
+        )
+        jobs.run_available_now(stream, ckpt, jobs.alert_tables(out))
+
+    _land(spark, land, "c0", [_reading(0, 0, 0, 10), _reading(0, 1, 30, 11), _reading(0, 2, 40, 50)])
+    run()
+    _land(spark, land, "c1", [
+        _reading(0, 3, 7200, 12), _reading(1, 0, 30, 11),  # retry of offset 1 in another partition
+        _reading(0, 4, 7210, 13),
+    ])
+    _land(spark, land, "c2", [_reading(0, 5, 100, 9, log_sec=7300)])  # 2 hours behind: late
+    run()
+    _land(spark, land, "c3", [(0, 0, 20000, None, HEARTBEAT_TOPIC)])  # heartbeat closes event time
+    run()
+    schema = "device_type STRING, device_id STRING, first_ts TIMESTAMP, last_ts TIMESTAMP, first_partition INT, " \
+             "first_offset BIGINT, last_partition INT, last_offset BIGINT, temps STRING"
+    alerts = sorted((r.first_offset, r.last_offset, r.temps) for r in jobs.read_table(spark, out, "alerts", schema).collect())
+    assert alerts == [(0, 1, "10 11"), (3, 4, "12 13")]
+    late = jobs.read_table(spark, out, "late", jobs.LATE_SCHEMA).collect()
+    assert [(r.partition, r.offset) for r in late] == [(0, 5)]
+
+
+def test_window_count_stream_emits_each_window_once(spark, scratch):
+    jobs.prepare(spark)
+    land, out, ckpt = f"{scratch}/land", f"{scratch}/out", f"{scratch}/ckpt"
+    os.makedirs(land)
+    _land(spark, land, "c0", [_reading(0, 0, 1, 11), _reading(0, 1, 2, 30), _reading(1, 5, 2, 30)])
+    _land(spark, land, "c1", [_reading(0, 2, 16, 11), (0, 3, 5000, None, HEARTBEAT_TOPIC)])
+    stream = jobs.window_count_stream(
+        event_time_readings(landed_records(spark, f"{land}/*")), 15_000, keys=["device_type", "device_id"],
+        delay="10 minutes",
+    )
+    jobs.run_available_now(stream, ckpt, jobs.window_tables(out, ["device_type", "device_id"]))
+    schema = "device_type STRING, device_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, n BIGINT, cold BIGINT"
+    got = sorted((r.n, r.cold) for r in jobs.read_table(spark, out, "windows", schema).collect())
+    assert got == [(1, 1), (2, 1)]
+
+
+def test_record_dedup_stream_drops_repeats_across_runs(spark, scratch):
+    land, out, ckpt = f"{scratch}/land", f"{scratch}/out", f"{scratch}/ckpt"
+    os.makedirs(land)
+    _land(spark, land, "c0", [_reading(0, 0, 0, 10), _reading(0, 1, 1, 10)])
+    jobs.run_available_now(jobs.record_dedup_stream(landed_records(spark, f"{land}/*")), ckpt, jobs.record_tables(out))
+    _land(spark, land, "c1", [_reading(0, 1, 1, 10), _reading(0, 2, 2, 10)])  # offset 1 landed again
+    jobs.run_available_now(jobs.record_dedup_stream(landed_records(spark, f"{land}/*")), ckpt, jobs.record_tables(out))
+    rows = spark.read.parquet(f"{out}/records").select("offset").collect()
+    assert sorted(r.offset for r in rows) == [0, 1, 2]
