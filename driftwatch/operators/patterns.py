@@ -84,7 +84,9 @@ def numbered_events(
     """Qualifying events with their per-key position ``_rn`` (1-based) and time ``_t`` in microseconds."""
     extra = extra or []
     cols = list(dict.fromkeys(keys + order + carry + extra))
-    staged = events.select(*cols).withColumn(EVENT_TIME, F.unix_micros(F.col(order[0])))
+    # The qualifying events feed several aggregates and joins below; cut the
+    # lineage once so the upstream decode runs once.
+    staged = cut_lineage(events.select(*cols)).withColumn(EVENT_TIME, F.unix_micros(F.col(order[0])))
     staged = time_buckets(staged, keys, F.col(EVENT_TIME), "_b")
     return with_row_number(staged, keys, [EVENT_TIME] + order[1:], F.col("_b"), "_rn")
 

@@ -30,7 +30,7 @@ from driftwatch.functions.text import (
     variant_strict_int,
 )
 from driftwatch.operators.ordered import BUCKET_US, with_running_by_time
-from driftwatch.session import epoch_us, millis_between
+from driftwatch.session import cut_lineage, epoch_us, fence, millis_between
 from driftwatch.sources.topic import READINGS_TOPIC, RECORD_ID, records_of
 
 READING_FIELDS = ["deviceType", "temp", "deviceID", "timestamp"]
@@ -117,7 +117,7 @@ def decode_records(records: DataFrame) -> DataFrame:
         .when(F.col("_p_missing"), F.lit("missing_field"))
         .when(F.col("_p_bad_int"), F.lit("bad_integer"))
     )
-    decoded = F.struct(
+    decoded = parsed.select(
         "topic",
         "partition",
         "offset",
@@ -129,11 +129,9 @@ def decode_records(records: DataFrame) -> DataFrame:
         reason.alias("reason"),
         F.when(reason.isNotNull(), utf8_text("value")).alias("value_text"),
     )
-    # One-row generator: later filters on decoded columns (such as
-    # "reason is null") stay above it instead of being pushed into the
-    # decoding projection, where the optimizer would inline -- and re-run --
-    # the JSON parse once per condition.
-    return parsed.select(F.inline(F.array(decoded)))
+    # Later filters on decoded columns (such as "reason is null") must not be
+    # pushed into the decoding projection.
+    return fence(decoded)
 
 
 def valid_readings(records: DataFrame) -> DataFrame:
@@ -178,18 +176,22 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
     """Collapse producer retries: one row per (device_type, device_id, ts, temp).
 
     The copy kept is the one with the smallest partition, then offset, with its
-    own topic and log time. Landing repeats collapse here too, so this can
-    take decoded records directly. One shuffle on the reading identity, with
-    map-side partial aggregation.
+    own topic and log time; landing repeats collapse here too, so this can
+    take decoded records directly. Rows are shuffled once, on the reading
+    identity; two hash aggregations on that partitioning then pick the
+    smallest offset within each partition and the smallest partition.
     """
-    first = F.min(F.struct("partition", "offset", "topic", "log_ts")).alias("_first")
-    return readings.groupBy(*READING_IDENTITY).agg(first).select(
-        F.col("_first.topic").alias("topic"),
-        F.col("_first.partition").alias("partition"),
-        F.col("_first.offset").alias("offset"),
-        F.col("_first.log_ts").alias("log_ts"),
-        *READING_IDENTITY,
-    ).select(*READING_COLUMNS)
+    identity = READING_IDENTITY + ["topic"]
+    clustered = readings.repartition(*READING_IDENTITY)
+    per_partition = clustered.groupBy(*identity, "partition").agg(
+        F.min("offset").alias("offset"), F.min_by("log_ts", "offset").alias("log_ts")
+    )
+    first = per_partition.groupBy(*identity).agg(
+        F.min("partition").alias("partition"),
+        F.min_by("offset", "partition").alias("offset"),
+        F.min_by("log_ts", "partition").alias("log_ts"),
+    )
+    return first.select(*READING_COLUMNS)
 
 
 def decoded_readings(records: DataFrame) -> DataFrame:
@@ -275,8 +277,9 @@ def out_of_order(readings: DataFrame, bucket_us: int = BUCKET_US) -> DataFrame:
     of order when its ts is earlier than the largest ts that arrived before it.
     """
     arrival = ["log_ts", "partition", "offset"]
+    staged = cut_lineage(readings.select(*DEVICE, *arrival, "ts"))
     with_max = with_running_by_time(
-        readings, DEVICE, arrival, "ts", "prior_max_ts", how="max", inclusive=False, width_us=bucket_us
+        staged, DEVICE, arrival, "ts", "prior_max_ts", how="max", inclusive=False, width_us=bucket_us
     )
     return with_max.where(F.col("ts") < F.col("prior_max_ts")).select(
         *DEVICE,
@@ -300,7 +303,7 @@ def late_by_watermark(
     delay; readings stamped ahead of the log clock neither count nor move it.
     """
     arrival = ["log_ts", "partition", "offset"]
-    usable = readings.where(~is_ahead(ahead_ms))
+    usable = cut_lineage(readings.where(~is_ahead(ahead_ms)).select(*DEVICE, *arrival, "ts"))
     with_max = with_running_by_time(
         usable, [], arrival, "ts", "_max_before", how="max", inclusive=False, width_us=bucket_us
     )

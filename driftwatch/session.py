@@ -33,12 +33,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Used where one intermediate result feeds several later stages, so the
     expensive upstream work (decoding the log) is not recomputed and a lost
     executor does not replay the whole plan. Without a configured folder the
-    frame is returned unchanged and Spark recomputes it from lineage.
+    frame is persisted (memory, then local disk) instead; a lost executor
+    then recomputes its blocks from lineage.
     """
+    from pyspark import StorageLevel
+
     spark = df.sparkSession
     folder = checkpoint_dir(spark)
     if not folder:
-        return df
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
     if not _context_checkpoint_set(spark):
         spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
@@ -51,6 +54,16 @@ def _context_checkpoint_set(spark: SparkSession) -> bool:
         return False
 
 
+def fence(df: DataFrame) -> DataFrame:
+    """Pass rows through a one-row generator so later filters stay above this point.
+
+    Filters on columns computed by an expensive projection (such as a JSON
+    parse) would otherwise be pushed into it, and the optimizer would inline
+    the expensive expression once per condition.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's own output tables, under the shared checkpoint folder."""
     import uuid
