@@ -10,6 +10,19 @@ from driftwatch.operators.patterns import Rule
 from driftwatch.plans.ingest import load_distinct_readings, load_valid_readings
 from driftwatch.session import hour_start
 
+# Reference SQL (DuckDB) for rule validation: the first failing check names the reason.
+RULE_CHECK_SQL = """
+SELECT rule_id, rule_name, reason IS NULL AS valid, reason
+FROM (
+  SELECT rule_id, rule_name,
+         CASE WHEN occurrences IS NULL OR occurrences < 1 THEN 'occurrences'
+              WHEN duration_ms IS NULL OR duration_ms <= 0 THEN 'duration'
+              WHEN below_temp IS NULL THEN 'below_temp'
+              WHEN per_device IS NULL THEN 'per_device' END AS reason
+  FROM alert_rules
+)
+"""
+
 DEVICE = ["device_type", "device_id"]
 COLD_BELOW = 21
 PAIR_IN_A_MINUTE = Rule(occurrences=2, duration_ms=60_000)

@@ -14,6 +14,13 @@ from driftwatch.operators import numbers, readings
 from driftwatch.session import hour_start
 from driftwatch.sources import topic
 
+# Reference SQL (DuckDB) for the landing dedup: rows sharing a record id are identical.
+LANDED_DEDUP_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset")
+       "key", "value", topic, "partition", "offset", "timestamp", "timestampType"
+FROM topic_records
+"""
+
 
 def load_valid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.valid_readings(topic.read_records(spark, data_dir))
