@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.functions.text import strict_int, utf8_text
-from driftwatch.sources.topic import NUMBERS_TOPIC, RECORD_ID, records_of
+from driftwatch.sources.topic import NUMBERS_TOPIC, records_of
 
 NUMBER_COLUMNS = ["partition", "offset", "log_ts", "text", "number", "reason"]
 
@@ -32,7 +32,7 @@ def decode_numbers(records: DataFrame) -> DataFrame:
         "reason",
         F.when(F.col("text").isNull(), F.lit("empty")).when(F.col("number").isNull(), F.lit("not_integer")),
     )
-    return decoded.dropDuplicates(RECORD_ID).select(*NUMBER_COLUMNS)
+    return decoded.select(*NUMBER_COLUMNS).distinct()
 
 
 def numbers_above(decoded: DataFrame, threshold: int = 50) -> DataFrame:

@@ -31,7 +31,7 @@ from driftwatch.functions.text import (
 )
 from driftwatch.operators.ordered import BUCKET_US, with_running_by_time
 from driftwatch.session import cut_lineage, epoch_us, fence, millis_between
-from driftwatch.sources.topic import READINGS_TOPIC, RECORD_ID, records_of
+from driftwatch.sources.topic import READINGS_TOPIC, records_of
 
 READING_FIELDS = ["deviceType", "temp", "deviceID", "timestamp"]
 READING_COLUMNS = ["topic", "partition", "offset", "log_ts", "ts", "device_type", "device_id", "temp"]
@@ -135,15 +135,20 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 
 def valid_readings(records: DataFrame) -> DataFrame:
-    """Typed readings, one per log record (landing repeats collapsed, producer retries kept)."""
+    """Typed readings, one per log record (landing repeats collapsed, producer retries kept).
+
+    Rows sharing (topic, partition, offset) are identical records, so they
+    decode to identical rows and a hash-based distinct of the narrow decoded
+    rows removes them.
+    """
     decoded = decode_records(records).where(F.col("reason").isNull())
-    return decoded.select(*READING_COLUMNS).dropDuplicates(RECORD_ID)
+    return decoded.select(*READING_COLUMNS).distinct()
 
 
 def reading_rejects(records: DataFrame) -> DataFrame:
     """Records of the readings topic that do not decode, each with one reason."""
     decoded = decode_records(records).where(F.col("reason").isNotNull())
-    return decoded.select(*REJECT_COLUMNS).dropDuplicates(RECORD_ID)
+    return decoded.select(*REJECT_COLUMNS).distinct()
 
 
 def fail_on_reject(decoded: DataFrame) -> DataFrame:
@@ -164,12 +169,12 @@ def fail_on_reject(decoded: DataFrame) -> DataFrame:
 
 def write_decoded(decoded: DataFrame, readings_table: str, rejects_table: str, mode: str = "overwrite") -> None:
     """Write the readings table and, beside it, the rejects table."""
-    decoded.where(F.col("reason").isNull()).select(*READING_COLUMNS).dropDuplicates(RECORD_ID).write.mode(
-        mode
-    ).parquet(readings_table)
-    decoded.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS).dropDuplicates(RECORD_ID).write.mode(
-        mode
-    ).parquet(rejects_table)
+    decoded.where(F.col("reason").isNull()).select(*READING_COLUMNS).distinct().write.mode(mode).parquet(
+        readings_table
+    )
+    decoded.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS).distinct().write.mode(mode).parquet(
+        rejects_table
+    )
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
@@ -200,15 +205,21 @@ def decoded_readings(records: DataFrame) -> DataFrame:
 
 
 def json_envelope(records: DataFrame) -> DataFrame:
-    """Each readings-topic record as a key and an envelope of string-typed fields, before validation."""
-    recs = records_of(records, READINGS_TOPIC).dropDuplicates(RECORD_ID)
+    """Each readings-topic record as a key and an envelope of string-typed fields, before validation.
+
+    Records are decoded first and the narrow envelopes deduplicated after,
+    so raw payloads are never shuffled.
+    """
+    recs = records_of(records, READINGS_TOPIC)
     utf8 = is_utf8("value")
     obj = json_object_text_fields(F.when(utf8, F.col("value").cast("string")), READING_FIELDS)
-    parsed = F.coalesce(obj.isNotNull(), F.lit(False))
+    staged = recs.select("partition", "offset", "key", obj.alias("_obj"))
+    parsed = F.coalesce(F.col("_obj").isNotNull(), F.lit(False))
+
     def field(f: str) -> Column:
-        return F.when(parsed, obj[f])
+        return F.when(parsed, F.col("_obj")[f])
 
-    return recs.select(
+    envelope = staged.select(
         "partition",
         "offset",
         F.col("key").cast("string").alias("key_text"),
@@ -218,6 +229,7 @@ def json_envelope(records: DataFrame) -> DataFrame:
         field("deviceID").alias("device_id"),
         field("timestamp").alias("event_ms"),
     )
+    return fence(envelope).distinct()
 
 
 # --- per-reading checks ------------------------------------------------------------
