@@ -222,7 +222,7 @@ def json_envelope(records: DataFrame) -> DataFrame:
     envelope = staged.select(
         "partition",
         "offset",
-        F.col("key").cast("string").alias("key_text"),
+        utf8_text("key").alias("key_text"),
         parsed.alias("parsed"),
         field("deviceType").alias("device_type"),
         field("temp").alias("temp"),

@@ -64,3 +64,11 @@ def test_lag_quantiles(spark):
     out = stats.log_lag_quantiles(readings(spark, rows)).first()
     assert out.n == 1000 and out.max_ms == 999 and abs(out.p50_ms - 499) <= 10
     assert seconds(out.hour_start) == 0
+
+
+def test_silence_gaps(spark):
+    rows = [(0, 0, 0, 30, "A", "1"), (0, 1, 100, 30, "A", "1"), (0, 2, 1000, 30, "A", "1"),
+            (0, 3, 1000, 30, "A", "1"), (0, 4, 5, 30, "B", "1"), (0, 5, 2000, 30, "B", "1")]
+    gaps = stats.silence_gaps(readings(spark, rows), 600_000)
+    got = sorted((r.device_type, seconds(r.gap_start), seconds(r.gap_end), r.gap_ms) for r in gaps.collect())
+    assert got == [("A", 100, 1000, 900_000), ("B", 5, 2000, 1_995_000)]
