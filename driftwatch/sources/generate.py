@@ -1,0 +1,59 @@
+"""Seeded, distributed generators of producer traffic, for load tests and topic seeding.
+
+Each row's values come from a hash of its position and the seed, so the
+output does not depend on how many partitions produce it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Value domains of the device producers: types A and B, temperatures 10 to 99,
+# device IDs "1" to "3", one message every 10 ms.
+DEVICE_TYPES = ["A", "B"]
+TEMP_LOW, TEMP_HIGH = 10, 99
+DEVICE_IDS = 3
+SPACING_MS = 10
+
+
+def _uniform(seed: int, salt: int, low: int, high: int) -> Column:
+    span = high - low + 1
+    return (F.pmod(F.xxhash64(F.col("id"), F.lit(seed), F.lit(salt)), F.lit(span)) + low).cast("int")
+
+
+def _records(ids: DataFrame, value: Column, start_ms: int, topic: str) -> DataFrame:
+    return ids.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.encode(value, "UTF-8").alias("value"),
+        F.lit(topic).alias("topic"),
+        F.lit(0).alias("partition"),
+        F.col("id").alias("offset"),
+        F.timestamp_millis(F.col("id") * SPACING_MS + start_ms).alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+
+
+def integer_messages(
+    spark: SparkSession, rows: int, seed: int = 0, start_ms: int = 0, topic: str = "number-values"
+) -> DataFrame:
+    """Integer messages, 10 to 99 as text, one every 10 ms from ``start_ms``."""
+    ids = spark.range(rows)
+    return _records(ids, _uniform(seed, 0, TEMP_LOW, TEMP_HIGH).cast("string"), start_ms, topic)
+
+
+def reading_messages(
+    spark: SparkSession, rows: int, seed: int = 0, start_ms: int = 0, topic: str = "device-readings"
+) -> DataFrame:
+    """JSON device readings with random type, temperature and ID, event time in the payload."""
+    ids = spark.range(rows)
+    types = F.array(*[F.lit(t) for t in DEVICE_TYPES])
+    payload = F.to_json(
+        F.struct(
+            F.element_at(types, _uniform(seed, 1, 1, len(DEVICE_TYPES))).alias("deviceType"),
+            _uniform(seed, 2, TEMP_LOW, TEMP_HIGH).alias("temp"),
+            _uniform(seed, 3, 1, DEVICE_IDS).cast("string").alias("deviceID"),
+            (F.col("id") * SPACING_MS + start_ms).alias("timestamp"),
+        )
+    )
+    return _records(ids, payload, start_ms, topic)

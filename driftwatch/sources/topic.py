@@ -113,6 +113,24 @@ def record_trace(records: DataFrame) -> DataFrame:
     )
 
 
+def observe_trace(trace: DataFrame, topics: tuple[str, ...] = ()) -> tuple[DataFrame, "Observation"]:
+    """Attach run metrics to a trace: total rows and rows per named topic.
+
+    The metrics are collected while the trace is written, with no extra pass;
+    read them from the returned Observation after the write.
+    """
+    from pyspark.sql import Observation
+
+    names = topics or (READINGS_TOPIC, NUMBERS_TOPIC)
+    observation = Observation("trace_counts")
+    observed = trace.observe(
+        observation,
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col("topic") == name).alias(name) for name in names],
+    )
+    return observed, observation
+
+
 def trace_counts(trace: DataFrame) -> DataFrame:
     """Rows per topic of a trace, the run metric of the tap."""
     return trace.groupBy("topic").agg(F.count(F.lit(1)).alias("rows"))

@@ -1,0 +1,25 @@
+"""Generated producer traffic: domains, determinism and a decode round trip."""
+
+from pyspark.sql import functions as F
+
+from driftwatch.operators import numbers, readings
+from driftwatch.sources import generate
+
+
+def test_integer_messages_domain_and_determinism(spark):
+    a = generate.integer_messages(spark, 2000, seed=7)
+    b = generate.integer_messages(spark, 2000, seed=7).repartition(5)
+    decoded = numbers.decode_numbers(a)
+    stats = decoded.agg(F.min("number"), F.max("number"), F.count_if(F.col("reason").isNotNull())).first()
+    assert (stats[0], stats[1], stats[2]) == (10, 99, 0)
+    assert sorted(a.select("offset", "value").collect()) == sorted(b.select("offset", "value").collect())
+
+
+def test_reading_messages_decode_cleanly(spark):
+    recs = generate.reading_messages(spark, 3000, seed=3, start_ms=1_772_409_600_000)
+    decoded = readings.decode_records(recs)
+    assert decoded.where(F.col("reason").isNotNull()).count() == 0
+    devices = {(r.device_type, r.device_id) for r in decoded.select("device_type", "device_id").distinct().collect()}
+    assert devices == {(t, str(i)) for t in "AB" for i in (1, 2, 3)}
+    temps = decoded.agg(F.min("temp"), F.max("temp")).first()
+    assert 10 <= temps[0] and temps[1] <= 99

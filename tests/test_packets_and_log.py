@@ -133,3 +133,16 @@ def test_rule_validation_and_scoped_matches(spark):
         for r in rules.rule_matches(df, table).collect()
     )
     assert got == [(1, None, None, (0, 1)), (2, "A", "1", (0, 2)), (7, "B", "9", (3,))]
+
+
+def test_trace_lines_and_run_metrics(spark):
+    # Made-up records: a reading, a number, a null value and invalid UTF-8.
+    recs = records(spark, [
+        ("device-readings", 0, 1, 0, b'{"a":1}'), ("number-values", 0, 2, 1, b"57"),
+        ("number-values", 0, 3, 2, None), ("device-readings", 0, 4, 3, b"\xff"),
+    ])
+    trace, observation = topic.observe_trace(topic.record_trace(recs))
+    lines = sorted(r.line.split(" ", 1)[1] for r in trace.collect())
+    assert lines == ['57', '{"a":1}', 'null', '�']
+    metrics = observation.get
+    assert metrics["rows"] == 4 and metrics["device-readings"] == 2 and metrics["number-values"] == 2
