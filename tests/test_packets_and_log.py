@@ -143,6 +143,6 @@ def test_trace_lines_and_run_metrics(spark):
     ])
     trace, observation = topic.observe_trace(topic.record_trace(recs))
     lines = sorted(r.line.split(" ", 1)[1] for r in trace.collect())
-    assert lines == ['57', '{"a":1}', 'null', '�']
+    assert lines == sorted(['57', '{"a":1}', 'null', '�'])
     metrics = observation.get
     assert metrics["rows"] == 4 and metrics["device-readings"] == 2 and metrics["number-values"] == 2
