@@ -127,19 +127,22 @@ def numbers_tables(spark: SparkSession, out_dir: str, threshold: int = 50):
     the report or rejects table (an anti-join on partition and offset).
     """
 
-    def existing(name: str) -> DataFrame | None:
+    def earlier(name: str, batch_id: int) -> DataFrame | None:
+        """Record ids written by earlier micro-batches (a replayed batch ignores its own output)."""
         try:
-            return spark.read.parquet(f"{out_dir}/{name}").select("partition", "offset")
-        except Exception:
-            return None
+            seen = spark.read.parquet(f"{out_dir}/{name}")
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER" in str(err):
+                return None
+            raise
+        return seen.where(F.col("batch_id") != batch_id).select("partition", "offset")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.dropDuplicates(["partition", "offset"])
         for name in ("report", "rejects"):
-            seen = existing(name)
-            if seen is not None:
-                prior = seen.where(F.col("batch_id") != batch_id) if "batch_id" in seen.columns else seen
-                batch = batch.join(prior.select("partition", "offset"), ["partition", "offset"], "left_anti")
+            prior = earlier(name, batch_id)
+            if prior is not None:
+                batch = batch.join(prior, ["partition", "offset"], "left_anti")
         batch.persist()
         try:
             batch.where(F.col("number") > threshold).select("partition", "offset", "log_ts", "text").write.mode(
