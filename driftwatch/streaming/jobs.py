@@ -229,6 +229,7 @@ def window_count_stream(
     keys: list[str] | None = None,
     condition: Column | None = None,
     delay: str = WATERMARK_DELAY,
+    group_windows: int = 240,
 ) -> DataFrame:
     """Streaming tumbling-window counts per key; each window emitted once, when closed."""
     keys = keys or []
@@ -237,8 +238,12 @@ def window_count_stream(
         staged = staged.where(_qualifying_or_beat(condition))
     start = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(width_ms))
     staged = staged.withColumn("window_start_ms", start).withColumn("window_end_ms", start + width_ms)
+    # Windows are grouped per key into spans of `group_windows` windows, one
+    # state key per span: few keys, and no span holds more than its windows.
+    span = F.floor(F.col("window_start_ms") / (width_ms * group_windows))
     return (
-        staged.groupBy(*keys, "window_start_ms")
+        staged.withColumn("_span", span)
+        .groupBy(*keys, "_span")
         .transformWithStateInPandas(WindowCountProcessor(), OUTPUT_SCHEMA, "append", "EventTime")
     )
 

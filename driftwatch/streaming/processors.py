@@ -211,10 +211,12 @@ class RepetitionProcessor(StatefulProcessor):
 
 
 class WindowCountProcessor(StatefulProcessor):
-    """Streaming count of distinct readings (and cold ones) for one key and tumbling window.
+    """Streaming counts of distinct readings (and cold ones) in tumbling windows, for one key.
 
-    The key includes the window start. Each reading identity counts once;
-    the window's row is emitted once, when the watermark reaches its end.
+    The key is a device (or nothing) plus a coarse time group; the windows
+    of that group are kept in map state. Each reading identity counts once.
+    A window's row is emitted once, when the watermark reaches its end, and
+    its state is then dropped.
     """
 
     def __init__(self, cold_below: int = 21):
@@ -222,45 +224,63 @@ class WindowCountProcessor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
+        self.windows = handle.getMapState(
+            "windows", "window_start_ms BIGINT", "window_end_ms BIGINT, n BIGINT, cold BIGINT"
+        )
         self.seen = handle.getMapState(
-            "seen", "device_type STRING, device_id STRING, ts_ms BIGINT, temp INT", "one INT"
+            "seen", "device_type STRING, device_id STRING, ts_ms BIGINT, temp INT", "window_start_ms BIGINT"
         )
-        self.meta = handle.getValueState("meta", "device_type STRING, device_id STRING, start_ms BIGINT, end_ms BIGINT")
+        self.device = handle.getValueState("device", "device_type STRING, device_id STRING")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         watermark = timerValues.getCurrentWatermarkInMs()
-        late, on_time, params = _split_late(rows, watermark)
+        late, on_time, _ = _split_late(rows, watermark)
         out = [_late_row(r, None) for r in late]
-        if on_time:
-            if not self.meta.exists():
-                first = on_time[0]
-                self.meta.update((first["device_type"], first["device_id"], params["window_start_ms"], params["window_end_ms"]))
-                self.handle.registerTimer(params["window_end_ms"])
-            for r in on_time:
-                self.seen.updateValue((r["device_type"], r["device_id"], r["ts_ms"], r["temp"]), (1,))
+        for r in on_time:
+            ident = (r["device_type"], r["device_id"], r["ts_ms"], r["temp"])
+            if self.seen.containsKey(ident):
+                continue
+            start, end = int(r["window_start_ms"]), int(r["window_end_ms"])
+            self.seen.updateValue(ident, (start,))
+            if self.windows.containsKey((start,)):
+                _, n, cold = self.windows.getValue((start,))
+            else:
+                n, cold = 0, 0
+                self.handle.registerTimer(end)
+            self.windows.updateValue((start,), (end, n + 1, cold + int(r["temp"] < self.cold_below)))
+            if not self.device.exists():
+                self.device.update((r["device_type"], r["device_id"]))
         if out:
             yield _frame(out)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if not self.meta.exists():
-            return
-        device_type, device_id, start, end = self.meta.get()
-        idents = list(self.seen.keys())
-        n = len(idents)
-        cold = sum(1 for ident in idents if ident[3] < self.cold_below)
-        self.seen.clear()
-        self.meta.clear()
-        yield _frame([
-            {
-                "kind": "window",
-                "device_type": device_type,
-                "device_id": device_id,
-                "window_start_ms": start,
-                "window_end_ms": end,
-                "n": n,
-                "cold": cold,
-            }
-        ])
+        watermark = timerValues.getCurrentWatermarkInMs()
+        device_type, device_id = self.device.get() if self.device.exists() else (None, None)
+        closed, out = set(), []
+        for (start,), (end, n, cold) in list(self.windows.iterator()):
+            if end <= watermark:
+                closed.add(start)
+                out.append({
+                    "kind": "window",
+                    "device_type": device_type,
+                    "device_id": device_id,
+                    "window_start_ms": start,
+                    "window_end_ms": end,
+                    "n": n,
+                    "cold": cold,
+                })
+        if closed:
+            for start in closed:
+                self.windows.removeKey((start,))
+            for ident, (start,) in list(self.seen.iterator()):
+                if start in closed:
+                    self.seen.removeKey(ident)
+        if not self.windows.exists():
+            self.windows.clear()
+            self.seen.clear()
+            self.device.clear()
+        if out:
+            yield _frame(out)
 
     def close(self) -> None:
         pass
