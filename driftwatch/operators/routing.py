@@ -25,6 +25,11 @@ def cold_readings(readings: DataFrame, below: int = COLD_BELOW) -> DataFrame:
     return readings.where(is_cold(below)).select(*READING_VIEW)
 
 
+def extract_equal(readings: DataFrame, field: str = "temp", value: int = 11) -> DataFrame:
+    """Keep readings whose ``field`` equals ``value`` and emit only that field, as text."""
+    return readings.where(F.col(field) == F.lit(value)).select(F.col(field).cast("string").alias(field))
+
+
 def of_type(readings: DataFrame, device_type: str = "A") -> DataFrame:
     """Readings whose device type equals ``device_type`` exactly (case and spaces matter)."""
     return readings.where(F.col("device_type") == F.lit(device_type))

@@ -65,6 +65,19 @@ def run_available_now(stream: DataFrame, checkpoint: str, writer) -> None:
     query.awaitTermination()
 
 
+def run_to_console(stream: DataFrame, checkpoint: str, rows: int = 20) -> None:
+    """Print every micro-batch (for development; production jobs write tables)."""
+    query = (
+        stream.writeStream.format("console")
+        .option("numRows", rows)
+        .option("truncate", "false")
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
 def read_table(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
     """All micro-batches of one output table (``batch_id`` column included)."""
     return spark.read.schema(f"{schema}, batch_id BIGINT").parquet(f"{out_dir}/{name}")
@@ -312,6 +325,17 @@ def route_sink_tables(out_dir: str):
     )
 
 
+def read_routed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The fan-out readings sink as distinct readings: each physical reading once, smallest copy kept."""
+    from driftwatch.operators.readings import distinct_readings
+
+    schema = (
+        "topic STRING, partition INT, offset BIGINT, log_ts TIMESTAMP, ts TIMESTAMP, "
+        "device_type STRING, device_id STRING, temp INT"
+    )
+    return distinct_readings(read_table(spark, out_dir, "routed", schema).drop("batch_id"))
+
+
 # --- packets --------------------------------------------------------------------------
 
 

@@ -86,3 +86,25 @@ def test_record_dedup_stream_drops_repeats_across_runs(spark, scratch):
     jobs.run_available_now(jobs.record_dedup_stream(landed_records(spark, f"{land}/*")), ckpt, jobs.record_tables(out))
     rows = spark.read.parquet(f"{out}/records").select("offset").collect()
     assert sorted(r.offset for r in rows) == [0, 1, 2]
+
+
+def test_fan_out_sink_and_detector_share_one_routed_stream(spark, scratch):
+    jobs.prepare(spark)
+    land = f"{scratch}/land"
+    os.makedirs(land)
+    _land(spark, land, "c0", [
+        _reading(0, 0, 0, 10), _reading(0, 1, 20, 12), _reading(1, 9, 20, 12),  # a retry of offset 1
+        (0, 2, 25, _payload(10, 25, device="2"), "device-readings"),
+        (0, 3, 9000, None, HEARTBEAT_TOPIC),
+    ])
+    routed = jobs.routed_fan_out(event_time_readings(landed_records(spark, f"{land}/*")))
+    jobs.run_available_now(routed, f"{scratch}/ck1", jobs.route_sink_tables(f"{scratch}/sink"))
+    alerts = jobs.repetition_stream(routed, routing.is_cold(21), 2, 60_000, keys=["device_type", "device_id"],
+                                    delay="10 minutes")
+    jobs.run_available_now(alerts, f"{scratch}/ck2", jobs.alert_tables(f"{scratch}/out"))
+    sink = sorted((r.partition, r.offset) for r in jobs.read_routed(spark, f"{scratch}/sink").collect())
+    assert sink == [(0, 0), (0, 1)]
+    schema = "device_type STRING, device_id STRING, first_ts TIMESTAMP, last_ts TIMESTAMP, first_partition INT, " \
+             "first_offset BIGINT, last_partition INT, last_offset BIGINT, temps STRING"
+    got = [(r.first_offset, r.last_offset) for r in jobs.read_table(spark, f"{scratch}/out", "alerts", schema).collect()]
+    assert got == [(0, 1)]

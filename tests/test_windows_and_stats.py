@@ -72,3 +72,10 @@ def test_silence_gaps(spark):
     gaps = stats.silence_gaps(readings(spark, rows), 600_000)
     got = sorted((r.device_type, seconds(r.gap_start), seconds(r.gap_end), r.gap_ms) for r in gaps.collect())
     assert got == [("A", 100, 1000, 900_000), ("B", 5, 2000, 1_995_000)]
+
+
+def test_extract_equal_emits_text(spark):
+    from driftwatch.operators import routing
+
+    df = readings(spark, [(0, 0, 0, 11, "A", "1"), (0, 1, 1, 12, "A", "1"), (0, 2, 2, 11, "B", "2")])
+    assert [r.temp for r in routing.extract_equal(df, "temp", 11).collect()] == ["11", "11"]
