@@ -41,13 +41,22 @@ LATE_SCHEMA = (
 
 
 def table_writer(out_dir: str, tables: dict[str, Callable[[DataFrame], DataFrame]]):
-    """foreachBatch function writing each named table of a micro-batch to its own batch folder."""
+    """foreachBatch function writing each named table of a micro-batch to its own batch folder.
+
+    When the job has a ``late`` table, a one-row ``batches`` table records
+    how many rows each micro-batch dropped behind the watermark (zero
+    included), as the run metric of late data.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             for name, shape in tables.items():
-                shape(batch).write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
+                shaped = shape(batch)
+                shaped.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
+                if name == "late":
+                    metric = batch.sparkSession.createDataFrame([(shaped.count(),)], "late_rows BIGINT")
+                    metric.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/batches/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
@@ -283,17 +292,17 @@ def late_rows(batch: DataFrame) -> DataFrame:
     )
 
 
-def late_counts(late: DataFrame) -> DataFrame:
+def late_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows dropped behind the watermark per micro-batch, with the running total.
 
-    ``late`` is a late-rows table read with its ``batch_id``; the per-batch
-    table is small (one row per micro-batch with drops).
+    Reads the per-batch metrics table of a job's output folder; it has one
+    row per micro-batch, so the running total is a window over a small table.
     """
     from pyspark.sql import Window
 
-    per_batch = late.groupBy("batch_id").agg(F.count(F.lit(1)).alias("late_rows"))
+    per_batch = read_table(spark, out_dir, "batches", "late_rows BIGINT")
     running = F.sum("late_rows").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0))
-    return per_batch.withColumn("total_late_rows", running.cast("bigint"))
+    return per_batch.select("batch_id", "late_rows", running.cast("bigint").alias("total_late_rows"))
 
 
 def window_rows(batch: DataFrame, keys: list[str]) -> DataFrame:

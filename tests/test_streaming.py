@@ -59,6 +59,9 @@ def test_detector_stream_with_restart_late_row_and_heartbeat(spark, scratch):
     assert alerts == [(0, 1, "10 11"), (3, 4, "12 13")]
     late = jobs.read_table(spark, out, "late", jobs.LATE_SCHEMA).collect()
     assert [(r.partition, r.offset) for r in late] == [(0, 5)]
+    counts = jobs.late_counts(spark, out).orderBy("batch_id").collect()
+    assert sum(r.late_rows for r in counts) == 1 and counts[-1].total_late_rows == 1
+    assert len(counts) >= 3
 
 
 def test_window_count_stream_emits_each_window_once(spark, scratch):
