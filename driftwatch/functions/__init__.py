@@ -3,8 +3,9 @@
 from driftwatch.functions.text import (
     STRICT_INTEGER_PATTERN,
     is_utf8,
-    json_object_fields,
-    json_object_text_fields,
+    json_objects,
+    json_text_objects,
+    single_object,
     strict_int,
     utf8_text,
     variant_kind,
@@ -15,8 +16,9 @@ from driftwatch.functions.text import (
 __all__ = [
     "STRICT_INTEGER_PATTERN",
     "is_utf8",
-    "json_object_fields",
-    "json_object_text_fields",
+    "json_objects",
+    "json_text_objects",
+    "single_object",
     "strict_int",
     "utf8_text",
     "variant_kind",

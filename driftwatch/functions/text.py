@@ -45,39 +45,48 @@ def strict_int(text: Column | str, bits: int = 32) -> Column:
     return F.when(t.rlike(STRICT_INTEGER_PATTERN), t.try_cast(target))
 
 
-def json_object_fields(text: Column | str, names: list[str]) -> Column:
-    """Parse text that must be exactly one JSON object; return its named fields as variants.
-
-    The text is wrapped in ``[...]`` and parsed as an array of objects, so
-    trailing content after the object, bare scalars, arrays and several
-    concatenated objects all fail to parse. Single quotes and NaN/Infinity
-    are refused. The result is a struct of VARIANT fields (null when the
-    text is not one JSON object); a field absent from the object is a SQL
-    null and a JSON null is a variant null.
+# Strict JSON: double quotes only, no NaN/Infinity, no leading zeros, no
+# unquoted names or control characters, no backslash-escaping of arbitrary characters.
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "allowNumericLeadingZeros": "false",
+    "allowUnquotedFieldNames": "false",
+    "allowBackslashEscapingAnyCharacter": "false",
+    "allowUnquotedControlChars": "false",
+}
+
+
+def _parse_wrapped(text: Column | str, names: list[str], field_type: T.DataType) -> Column:
+    schema = T.ArrayType(T.StructType([T.StructField(n, field_type) for n in names]))
+    return F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), schema, _STRICT_JSON)
+
+
+def json_objects(text: Column | str, names: list[str]) -> Column:
+    """Parse ``[text]`` as an array of JSON objects with the named fields as variants.
+
+    Wrapping the text in brackets makes trailing content after the object,
+    bare scalars, arrays and several concatenated objects fail to parse or
+    give more than one element; :func:`single_object` keeps the one-object
+    case. A field absent from the object is a SQL null and a JSON null is a
+    variant null. Project this column once and read it twice, rather than
+    calling it twice, so each record is parsed once.
     """
-    schema = T.ArrayType(T.StructType([T.StructField(n, T.VariantType()) for n in names]))
-    options = {
-        "allowSingleQuotes": "false",
-        "allowNonNumericNumbers": "false",
-        "allowNumericLeadingZeros": "false",
-        "allowUnquotedFieldNames": "false",
-        "allowBackslashEscapingAnyCharacter": "false",
-        "allowUnquotedControlChars": "false",
-    }
-    parsed = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), schema, options)
-    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
-
-
-def json_object_text_fields(text: Column | str, names: list[str]) -> Column:
-    """Like :func:`json_object_fields` but every field read as text.
+    return _parse_wrapped(text, names, T.VariantType())
+
+
+def json_text_objects(text: Column | str, names: list[str]) -> Column:
+    """Like :func:`json_objects` but every field read as text.
 
     A JSON string gives its contents, a number its literal text, an object
     or array its compact JSON, null or absent gives null.
     """
-    schema = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in names]))
-    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), schema, options)
-    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
+    return _parse_wrapped(text, names, T.StringType())
+
+
+def single_object(objects: Column) -> Column:
+    """The only element of a parsed array, or null unless it has exactly one."""
+    return F.when(F.size(objects) == 1, F.get(objects, 0))
 
 
 def variant_kind(v: Column) -> Column:

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from driftwatch.functions.text import (
     is_utf8,
-    json_object_fields,
-    json_object_text_fields,
+    json_objects,
+    single_object,
+    json_text_objects,
     utf8_text,
     variant_kind,
     variant_scalar_text,
@@ -56,7 +57,8 @@ def with_parsed_reading(df: DataFrame, text: Column, prefix: str = "_p") -> Data
     conditional expressions read it.
     """
     obj = f"{prefix}_obj"
-    staged = df.withColumn(obj, json_object_fields(text, READING_FIELDS))
+    staged = df.withColumn(f"{prefix}_arr", json_objects(text, READING_FIELDS))
+    staged = staged.withColumn(obj, single_object(F.col(f"{prefix}_arr"))).drop(f"{prefix}_arr")
     kind = {f: f"{prefix}_k_{f}" for f in READING_FIELDS}
     staged = staged.select("*", *[variant_kind(F.col(obj)[f]).alias(kind[f]) for f in READING_FIELDS])
 
@@ -212,8 +214,9 @@ def json_envelope(records: DataFrame) -> DataFrame:
     """
     recs = records_of(records, READINGS_TOPIC)
     utf8 = is_utf8("value")
-    obj = json_object_text_fields(F.when(utf8, F.col("value").cast("string")), READING_FIELDS)
-    staged = recs.select("partition", "offset", "key", obj.alias("_obj"))
+    parsed_array = json_text_objects(F.when(utf8, F.col("value").cast("string")), READING_FIELDS)
+    staged = recs.select("partition", "offset", "key", parsed_array.alias("_arr"))
+    staged = staged.select("partition", "offset", "key", single_object(F.col("_arr")).alias("_obj"))
     parsed = F.coalesce(F.col("_obj").isNotNull(), F.lit(False))
 
     def field(f: str) -> Column:
