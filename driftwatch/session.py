@@ -28,30 +28,27 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder when one is configured.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Used where one intermediate result feeds several later stages, so the
-    expensive upstream work (decoding the log) is not recomputed and a lost
-    executor does not replay the whole plan. Without a configured folder the
-    frame is persisted (memory, then local disk) instead; a lost executor
-    then recomputes its blocks from lineage.
+    expensive upstream work (decoding the log) runs once and a lost executor
+    does not replay the whole plan. A written table is computed in one pass
+    (an eager RDD checkpoint would compute its input twice: once to count,
+    once to write). Without a configured folder the frame is persisted
+    (memory, then local disk) instead; a lost executor then recomputes its
+    blocks from lineage.
     """
+    import uuid
+
     from pyspark import StorageLevel
 
     spark = df.sparkSession
     folder = checkpoint_dir(spark)
     if not folder:
         return df.persist(StorageLevel.MEMORY_AND_DISK)
-    if not _context_checkpoint_set(spark):
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
-
-
-def _context_checkpoint_set(spark: SparkSession) -> bool:
-    try:
-        return bool(spark.sparkContext.getCheckpointDir())
-    except Exception:
-        return False
+    path = f"{folder.rstrip('/')}/driftwatch-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def fence(df: DataFrame) -> DataFrame:
