@@ -26,11 +26,6 @@ from driftwatch.streaming.sources import use_rocksdb_state
 
 WATERMARK_DELAY = "4 hours"
 
-ALERT_COLUMNS = [
-    "device_type", "device_id", "first_ts", "last_ts", "first_partition", "first_offset",
-    "last_partition", "last_offset", "temps",
-]
-LATE_COLUMNS = ["topic", "partition", "offset", "log_ts", "ts", "device_type", "device_id", "temp"]
 LATE_SCHEMA = (
     "topic STRING, partition INT, offset BIGINT, log_ts TIMESTAMP, ts TIMESTAMP, "
     "device_type STRING, device_id STRING, temp INT"

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from driftwatch.operators import stats, windows
-from tests.helpers import BASE, readings, seconds
+from tests.helpers import readings, seconds
 
 
 def _tally_input(spark):
