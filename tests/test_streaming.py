@@ -111,3 +111,24 @@ def test_fan_out_sink_and_detector_share_one_routed_stream(spark, scratch):
              "first_offset BIGINT, last_partition INT, last_offset BIGINT, temps STRING"
     got = [(r.first_offset, r.last_offset) for r in jobs.read_table(spark, f"{scratch}/out", "alerts", schema).collect()]
     assert got == [(0, 1)]
+
+
+def test_replayed_micro_batch_writes_once(spark, scratch):
+    # A micro-batch replayed after a failure must neither duplicate nor lose rows.
+    out = f"{scratch}/out"
+    batch = spark.createDataFrame(
+        [(0, 1, BASE, "57", 57, None), (0, 2, BASE, "7", 7, None), (0, 3, BASE, "x", None, "not_integer")],
+        "partition INT, offset BIGINT, log_ts TIMESTAMP, text STRING, number INT, reason STRING",
+    )
+    write = jobs.numbers_tables(spark, out)
+    write(batch, 0)
+    write(batch, 0)
+    write(batch.where("offset = 1"), 1)  # a landing repeat in a later micro-batch
+    report = spark.read.parquet(f"{out}/report").collect()
+    assert [(r.offset, r.batch_id) for r in report] == [(1, 0)]
+    assert spark.read.parquet(f"{out}/rejects").count() == 1
+
+    generic = jobs.table_writer(f"{scratch}/t", {"rows": lambda b: b.select("offset")})
+    generic(batch, 5)
+    generic(batch, 5)
+    assert spark.read.parquet(f"{scratch}/t/rows").count() == 3
