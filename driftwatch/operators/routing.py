@@ -72,27 +72,41 @@ def device_side_output(device_id: str = "1", tag: str = "device01-output") -> di
     return {tag: F.col("device_id") == F.lit(device_id)}
 
 
+# Route values that are used as folder names unchanged; any other value is
+# stored under "~" plus the hex of its UTF-8 bytes, so every text (including
+# control characters, slashes and NUL) has a distinct, valid folder.
+PLAIN_ROUTE = r"\A[A-Za-z0-9._-]{1,128}\z"
+
+
+def route_folder(route: Column) -> Column:
+    """Folder name of a route value."""
+    return F.when(route.rlike(PLAIN_ROUTE), route).otherwise(
+        F.concat(F.lit("~"), F.hex(F.encode(route, "UTF-8")))
+    )
+
+
 def write_by_route(
     readings: DataFrame, folder: str, route_col: Column | None = None, spread: int = 8
 ) -> None:
     """Store readings split by route in one pass: one sub-folder per route value.
 
-    Rows are clustered by (route, salt) before writing: each route is written
-    by at most ``spread`` tasks, so a busy route does not fall on one task and
-    a quiet one does not scatter into many small files.
+    The exact route text is stored in the files; the folder name comes from
+    :func:`route_folder`. Rows are clustered by (route, salt) before writing:
+    each route is written by at most ``spread`` tasks, so a busy route does
+    not fall on one task and a quiet one does not scatter into many files.
     """
     route = route_col if route_col is not None else F.col("device_id")
     salt = F.pmod(F.xxhash64("partition", "offset"), F.lit(spread))
-    staged = readings.withColumn("route", route)
-    staged.repartition("route", salt).write.mode("overwrite").partitionBy("route").parquet(folder)
+    staged = readings.withColumn("route", route).withColumn("route_dir", route_folder(F.col("route")))
+    staged.repartition("route_dir", salt).write.mode("overwrite").partitionBy("route_dir").parquet(folder)
 
 
 def read_routes(spark: SparkSession, folder: str, schema: str, route: str | None = None) -> DataFrame:
-    """Read route-partitioned readings back with the route typed as text ('01' stays '01').
+    """Read route-partitioned readings back with the route as stored text ('01' stays '01').
 
     Selecting one route prunes the scan to that route's folder.
     """
-    df = spark.read.schema(f"{schema}, route STRING").parquet(folder)
-    if route is None:
-        return df
-    return df.where(F.col("route") == F.lit(route))
+    df = spark.read.schema(f"{schema}, route STRING, route_dir STRING").parquet(folder)
+    if route is not None:
+        df = df.where(F.col("route_dir") == route_folder(F.lit(route)))
+    return df.drop("route_dir")

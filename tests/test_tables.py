@@ -43,15 +43,20 @@ def test_merge_records_is_idempotent(spark, scratch):
 
 
 def test_route_store_keeps_text_routes(spark, scratch):
-    rows = [(0, 0, 0, 10, "A", "1"), (0, 1, 1, 11, "A", "01"), (0, 2, 2, 12, "A", "1"), (0, 3, 3, 13, "A", "a/b")]
+    # Made-up IDs, including a trailing NUL and a slash, which are not valid as plain folder names.
+    rows = [(0, 0, 0, 10, "A", "1"), (0, 1, 1, 11, "A", "01"), (0, 2, 2, 12, "A", "1"), (0, 3, 3, 13, "A", "a/b"),
+            (0, 4, 4, 14, "A", "1\x00")]
     df = readings(spark, rows)
     folder = f"{scratch}/routes"
     routing.write_by_route(df, folder)
     schema = ("topic STRING, partition INT, offset BIGINT, log_ts TIMESTAMP, ts TIMESTAMP, "
               "device_type STRING, device_id STRING, temp INT")
     back = routing.read_routes(spark, folder, schema)
-    assert sorted((r.route, r.offset) for r in back.collect()) == [("01", 1), ("1", 0), ("1", 2), ("a/b", 3)]
+    assert sorted((r.route, r.offset) for r in back.collect()) == [
+        ("01", 1), ("1", 0), ("1", 2), ("1\x00", 4), ("a/b", 3)]
     assert sorted(r.offset for r in routing.read_routes(spark, folder, schema, "01").collect()) == [1]
+    assert sorted(r.offset for r in routing.read_routes(spark, folder, schema, "1\x00").collect()) == [4]
+    assert sorted(r.offset for r in routing.read_routes(spark, folder, schema, "1").collect()) == [0, 2]
 
 
 def test_republished_messages_round_trip(spark):
