@@ -134,15 +134,18 @@ def with_row_number(
     order: list[str],
     bucket: Column,
     out: str = "rn",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Number rows 1, 2, ... along ``order`` within each key, without sorting a key in one task.
 
     Row numbers are the row count of earlier buckets (a prefix sum over a
     per-bucket count table) plus the row's position within its bucket.
+    ``counts`` (keys, ``_bucket``, ``_n``) may be passed when already known.
     """
     staged = df.withColumn("_bucket", bucket)
     part = keys + ["_bucket"]
-    counts = staged.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
+    if counts is None:
+        counts = staged.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
     counts = counts.withColumn(
         "_before",
         F.coalesce(
@@ -155,3 +158,28 @@ def with_row_number(
     return numbered.withColumn(out, (F.col("_before") + F.col("_local")).cast("bigint")).drop(
         "_bucket", "_local", "_before"
     )
+
+
+def number_rows_by_time(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    time_us: Column,
+    out: str = "rn",
+    width_us: int = BUCKET_US,
+    hot_rows: int = HOT_BUCKET_ROWS,
+) -> DataFrame:
+    """:func:`with_row_number` with time buckets of ``width_us``, sliced finer only when needed.
+
+    The per-bucket counts are computed once. When no bucket holds more than
+    ``hot_rows`` rows (checked on that small table), they serve directly as
+    the prefix-sum input; otherwise hot buckets are sliced first.
+    """
+    staged = df.withColumn("_coarse", F.floor(time_us / width_us))
+    counts = staged.groupBy(*keys, "_coarse").agg(F.count(F.lit(1)).alias("_n"))
+    largest = counts.agg(F.max("_n")).first()[0]
+    if largest is None or largest <= hot_rows:
+        coarse_counts = counts.withColumnRenamed("_coarse", "_bucket")
+        return with_row_number(staged, keys, order, F.col("_coarse"), out, counts=coarse_counts).drop("_coarse")
+    sliced = time_buckets(staged.drop("_coarse"), keys, time_us, "_tb", width_us, hot_rows)
+    return with_row_number(sliced, keys, order, F.col("_tb"), out).drop("_tb")

@@ -39,7 +39,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftwatch.operators.ordered import null_safe_join, time_buckets, with_row_number
+from driftwatch.operators.ordered import null_safe_join, number_rows_by_time
 from driftwatch.session import cut_lineage, ship_by_value
 
 # The acceptance scan and the map folds run in Python workers; ship this
@@ -87,8 +87,7 @@ def numbered_events(
     # The qualifying events feed several aggregates and joins below; cut the
     # lineage once so the upstream decode runs once.
     staged = cut_lineage(events.select(*cols)).withColumn(EVENT_TIME, F.unix_micros(F.col(order[0])))
-    staged = time_buckets(staged, keys, F.col(EVENT_TIME), "_b")
-    return with_row_number(staged, keys, [EVENT_TIME] + order[1:], F.col("_b"), "_rn")
+    return number_rows_by_time(staged, keys, [EVENT_TIME] + order[1:], F.col(EVENT_TIME), "_rn")
 
 
 def candidate_rows(

@@ -54,3 +54,17 @@ def test_running_sum_without_keys(spark):
     for r in sorted(rows, key=lambda r: (r[2], r[0], r[1])):
         total += r[3]
         assert got[r[1]] == total
+
+
+def test_number_rows_by_time_both_paths(spark):
+    rows = _rows(4, 300)
+    df = readings(spark, rows)
+    expected = {}
+    for key in {r[5] for r in rows}:
+        mine = sorted((r for r in rows if r[5] == key), key=lambda r: (r[2], r[0], r[1]))
+        for i, r in enumerate(mine, start=1):
+            expected[(key, r[1])] = i
+    for hot in (3, 1_000_000):  # sliced and unsliced buckets
+        out = ordered.number_rows_by_time(df, ["device_id"], ["ts", "partition", "offset"], F.unix_micros("ts"),
+                                          "rn", hot_rows=hot)
+        assert {(r.device_id, r.offset): r.rn for r in out.collect()} == expected
