@@ -8,6 +8,9 @@ session time zone.
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,39 +19,59 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, or None when unset."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    try:
-        return spark.sparkContext.getCheckpointDir()
-    except Exception:
-        return None
+#: Intermediate tables written by this process, oldest first.
+_written: list[str] = []
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder that driver and executors share for intermediate data.
+
+    It is the one named by ``spark.checkpoint.dir``, else the context's checkpoint folder. Where
+    neither is set, a local session gets a temporary folder of its own, and a cluster session a
+    folder in the warehouse, which all of its machines reach.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        master = spark.conf.get("spark.master", "local")
+        if master == "local" or master.startswith("local["):
+            folder = tempfile.mkdtemp(prefix="driftwatch-")
+        else:
+            folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/driftwatch-intermediate"
+        spark.conf.set("spark.checkpoint.dir", folder)
+    return folder.rstrip("/")
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh path under the shared checkpoint folder."""
+    path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    _written.append(path)
+    return path
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Used where one intermediate result feeds several later stages, so the
-    expensive upstream work (decoding the log) runs once and a lost executor
-    does not replay the whole plan. A written table is computed in one pass
-    (an eager RDD checkpoint would compute its input twice: once to count,
-    once to write). Without a configured folder the frame is persisted
-    (memory, then local disk) instead; a lost executor then recomputes its
-    blocks from lineage.
+    expensive upstream work runs once and a lost executor does not replay
+    the whole plan. A written table is computed in one pass (an eager RDD
+    checkpoint would compute its input twice: once to count, once to write).
     """
-    import uuid
+    path = scratch_path(df.sparkSession, "driftwatch")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    from pyspark import StorageLevel
 
-    spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if not folder:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    path = f"{folder.rstrip('/')}/driftwatch-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+def drop_intermediates(spark: SparkSession) -> int:
+    """Delete the intermediate data that this process has written, once results are stored.
+
+    DataFrames returned by earlier jobs can't be read afterwards. Returns the number of paths deleted.
+    """
+    jvm, hadoop = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    deleted = 0
+    while _written:
+        path = jvm.org.apache.hadoop.fs.Path(_written.pop())
+        deleted += bool(path.getFileSystem(hadoop).delete(path, True))
+    return deleted
 
 
 def fence(df: DataFrame) -> DataFrame:
@@ -61,18 +84,6 @@ def fence(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's own output tables, under the shared checkpoint folder."""
-    import uuid
-
-    folder = checkpoint_dir(spark)
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; pass an explicit output folder instead"
-        )
-    return f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def ship_by_value(module_name: str) -> None:
     """Pickle functions of ``module_name`` by value when Spark sends them to Python workers."""
     import sys
