@@ -71,3 +71,33 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     terms = _BYTE_VALUES[data] * _power("up", len(data))[: len(data)]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
     return mix((sums[ends] - sums[starts]) * _power("down", len(data))[starts] + (ends - starts).astype(np.uint64))
+
+
+class WordIndex:
+    """Numbers distinct words by their hash, in the order in which they are first seen."""
+
+    def __init__(self):
+        self._hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def __len__(self) -> int:
+        return len(self._hashes)
+
+    def places(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[str]]:
+        """Number of each word ``data[start:end]``, and the texts of those that are new, by number."""
+        hashes, first, word = np.unique(run_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        at = np.searchsorted(self._hashes, hashes)
+        known = np.zeros(len(hashes), bool)
+        inside = at < len(self._hashes)
+        known[inside] = self._hashes[at[inside]] == hashes[inside]
+        new = ~known
+        raw = data.tobytes() if new.any() else b""
+        texts = [raw[starts[i] : ends[i]].decode() for i in first[new]]
+        numbers = np.arange(len(texts)) + len(self._hashes)
+        self._hashes, self._places = np.insert(self._hashes, at[new], hashes[new]), np.insert(self._places, at[new], numbers)
+        return self._places[np.searchsorted(self._hashes, hashes)][word], texts
+
+
+def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of the runs ``start, start + 1, ...`` of the given lengths, one run after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(starts - before, lengths) + np.arange(lengths.sum())

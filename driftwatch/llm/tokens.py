@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from driftwatch.llm.rows import byte_buffer, run_hashes
+from driftwatch.llm.rows import WordIndex, byte_buffer, runs
 
 _BYTES = np.arange(256)
 _SPACE = np.isin(_BYTES, [9, 10, 11, 12, 13, 32])
@@ -46,16 +46,12 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._hashes = np.zeros(0, np.uint64)  # sorted
-        self._places = np.zeros(0, np.int64)  # of each hash, its word in _starts
-        self._starts = np.zeros(1, np.int64)
+        self._words = WordIndex()
+        self._starts = np.zeros(1, np.int64)  # of each word's ids
         self._ids = np.zeros(0, self.dtype)
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        places = np.arange(len(words)) + len(self._starts) - 1
-        at = np.searchsorted(self._hashes, hashes)
-        self._hashes, self._places = np.insert(self._hashes, at, hashes), np.insert(self._places, at, places)
         self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum([len(x) for x in ids])])
         self._ids = np.concatenate([self._ids, np.array([i for x in ids for i in x], self.dtype)])
 
@@ -64,24 +60,16 @@ class WordEncoder:
 
         A null text counts as empty. ``end_id``, if given, follows each text.
         """
-        if len(self._hashes) > self._limit:
+        if len(self._words) > self._limit:
             self._forget()
         data, offsets = byte_buffer(texts)
         starts = word_starts(data, offsets)
-        ends = np.append(starts[1:], len(data)) if len(starts) else starts
-        hashes, first, word = np.unique(run_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        at = np.searchsorted(self._hashes, hashes)
-        new = np.append(self._hashes, np.uint64(0))[at] != hashes if len(self._hashes) else np.ones(len(hashes), bool)
-        new |= at == len(self._hashes)
-        if new.any():
-            raw = data.tobytes()
-            self._learn(hashes[new], [raw[starts[i] : ends[i]].decode() for i in first[new]])
-        place = self._places[np.searchsorted(self._hashes, hashes)][word]
-        begin = self._starts[place]
-        lengths = self._starts[place + 1] - begin
-        total = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
-        ids = self._ids[np.repeat(begin - total[:-1], lengths) + np.arange(total[-1])]
-        offsets = total[np.searchsorted(starts, offsets)]
+        place, new = self._words.places(data, starts, np.append(starts[1:], len(data))[: len(starts)])
+        if new:
+            self._learn(new)
+        lengths = self._starts[place + 1] - self._starts[place]
+        ids = self._ids[runs(self._starts[place], lengths)]
+        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)[np.searchsorted(starts, offsets)]
         if end_id is not None:
             ids = np.insert(ids, offsets[1:], end_id)
             offsets = offsets + np.arange(len(offsets))
