@@ -118,8 +118,17 @@ def repeated_stretches(right: np.ndarray, left: np.ndarray, docs: np.ndarray) ->
             stack.append((length, first))
 
 
-def _matches(table: pa.Table) -> pa.Table:
+def _squeezed(table: pa.Table) -> bytes:
+    """A table as a compressed Arrow stream."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(table.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def _matches(sent: pa.Table) -> pa.Table:
     """Stretches of documents that a smaller document holds too, from all places of some seeds."""
+    table = pa.concat_tables([pa.ipc.open_stream(b).read_all() for b in sent["places"].to_pylist()])
     seed, doc, at = (table[c].to_numpy() for c in ("seed", "doc", "at"))
     near = np.frombuffer(b"".join(table["near"].to_pylist()), np.uint8).reshape(len(seed), SPAN + LENGTH)
     left, right = near[:, :SPAN][:, ::-1], near[:, SPAN:]
@@ -238,17 +247,22 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             near[(wide < offsets[row][:, None]) | (wide >= offsets[row + 1][:, None])] = _PAD
             flat = pa.FixedSizeBinaryArray.from_buffers(pa.binary(SPAN + LENGTH), len(at), [None, pa.py_buffer(near.tobytes())])
             found.append(pa.table({
-                "shard": pa.array((seed % np.uint64(parts * 4)).astype(np.int32)), "seed": pa.array(seed.view(np.int64)),
-                "block": pa.array(np.full(len(at), texts["block"][0].as_py(), np.int32)), "doc": pa.array(ids[row].astype(np.int64)),
-                "at": pa.array(at - offsets[row]), "near": flat.cast(pa.binary())}))
-        return pa.concat_tables(found) if found else pa.table(
-            {n: pa.array([], t) for n, t in (("shard", pa.int32()), ("seed", pa.int64()), ("block", pa.int32()),
-                                             ("doc", pa.int64()), ("at", pa.int64()), ("near", pa.binary()))})
+                "seed": pa.array(seed), "block": pa.array(np.full(len(at), texts["block"][0].as_py(), np.int32)),
+                "doc": pa.array(ids[row].astype(np.int64)), "at": pa.array(at - offsets[row]), "near": flat.cast(pa.binary())}))
+        sent = []
+        if found:
+            found = pa.concat_tables(found)
+            shard = (found["seed"].to_numpy() % np.uint64(2 * parts)).astype(np.int32)
+            order = np.argsort(shard, kind="stable")
+            found, shard = found.take(pa.array(order)), shard[order]
+            cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=-1))
+            sent = [(int(shard[a]), _squeezed(found.slice(a, b - a))) for a, b in zip(cuts[:-1], cuts[1:])]
+        return pa.table({"shard": pa.array([k for k, _ in sent], pa.int32()), "places": pa.array([p for _, p in sent], pa.binary())})
 
     # Both uses read the same exchange, so texts are shuffled once.
     blocks = rows.repartition(parts, "block")
     places = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        surroundings, "shard int, seed long, block int, doc long, at long, near binary")
+        surroundings, "shard int, places binary")
     stretches = places.groupBy("shard").applyInArrow(_matches, "block int, doc long, start long, end long")
 
     def cut(texts: pa.Table, stretches: pa.Table) -> pa.Table:
