@@ -198,16 +198,19 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             key, seed = key[order], seed[order]
             third = np.zeros(len(key), bool)
             third[2:] = (key[2:] == key[:-2]) & (seed[2:] == seed[:-2])
-            packs = list(_packs(key[~third], seed[~third]))
+            key, seed = key[~third], seed[~third]
+            cuts = np.flatnonzero(np.diff(key // parts, prepend=-1, append=-1))
+            blocks = (key % parts).astype(np.uint32)
             return pa.RecordBatch.from_arrays(
-                [pa.array([k % parts for k, _ in packs], pa.int32()), pa.array([k // parts for k, _ in packs], pa.int32()),
-                 pa.array([p for _, p in packs], pa.binary())], ["range", "block", "seeds"])
+                [pa.array((key[cuts[:-1]] // parts).astype(np.int32)),
+                 *[pa.array([x[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()) for x in (blocks, seed)]],
+                ["range", "blocks", "seeds"])
 
         for batch in text_slices(batches):
             data, offsets = byte_buffer(batch["text"])
             at, seed = seeds(data, offsets)
             block = batch["block"].to_numpy()[np.searchsorted(offsets, at, "right") - 1].astype(np.int64)
-            keys.append(block * parts + (seed % np.uint64(parts)).astype(np.int64))
+            keys.append((seed % np.uint64(parts)).astype(np.int64) * parts + block)
             hashes.append(seed)
             held += len(seed)
             if held > 2_000_000:
@@ -218,7 +221,7 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def answer(table: pa.Table) -> pa.Table:
         seed = _unpack(table["seeds"])
-        block = np.repeat(table["block"].to_numpy(), [len(s) // 8 for s in table["seeds"].to_pylist()])
+        block = np.frombuffer(b"".join(table["blocks"].to_pylist()), np.uint32)
         order = np.lexsort((block, seed))
         seed, block = seed[order], block[order]
         twin = np.append(False, seed[1:] == seed[:-1])
@@ -227,7 +230,7 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         packs = list(_packs(block[often & ~again].astype(np.int64), seed[often & ~again]))
         return pa.table({"block": pa.array([b for b, _ in packs], pa.int32()), "seeds": pa.array([p for _, p in packs], pa.binary())})
 
-    asked = rows.where("doc is not null").select("text", "block").mapInArrow(ask, "range int, block int, seeds binary")
+    asked = rows.where("doc is not null").select("text", "block").mapInArrow(ask, "range int, blocks binary, seeds binary")
     shared = cut_lineage(asked.groupBy("range").applyInArrow(answer, "block int, seeds binary"))
 
     def surroundings(texts: pa.Table, answers: pa.Table) -> pa.Table:
