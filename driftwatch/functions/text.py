@@ -59,16 +59,15 @@ _STRICT_JSON = {
 
 def _parse_wrapped(text: Column | str, names: list[str], field_type: T.DataType) -> Column:
     schema = T.ArrayType(T.StructType([T.StructField(n, field_type) for n in names]))
-    return F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), schema, _STRICT_JSON)
+    return F.from_json(F.concat(F.lit("["), _col(text), F.lit(",{}]")), schema, _STRICT_JSON)
 
 
 def json_objects(text: Column | str, names: list[str]) -> Column:
-    """Parse ``[text]`` as an array of JSON objects with the named fields as variants.
+    """Parse ``[text,{}]`` as an array of JSON objects with the named fields as variants.
 
-    Wrapping the text in brackets makes trailing content after the object,
-    bare scalars, arrays and several concatenated objects fail to parse or
-    give more than one element; :func:`single_object` keeps the one-object
-    case. A field absent from the object is a SQL null and a JSON null is a
+    Bare scalars, arrays and broken text fail to parse. Several objects give
+    more than two elements, and text that closes the array early loses the
+    empty object at its end; :func:`single_object` keeps the one-object case. A field absent from the object is a SQL null and a JSON null is a
     variant null. Project this column once and read it twice, rather than
     calling it twice, so each record is parsed once.
     """
@@ -85,8 +84,8 @@ def json_text_objects(text: Column | str, names: list[str]) -> Column:
 
 
 def single_object(objects: Column) -> Column:
-    """The only element of a parsed array, or null unless it has exactly one."""
-    return F.when(F.size(objects) == 1, F.get(objects, 0))
+    """The object before the closing empty one, or null unless there are exactly those two."""
+    return F.when(F.size(objects) == 2, F.get(objects, 0))
 
 
 def variant_kind(v: Column) -> Column:

@@ -86,7 +86,8 @@ def with_parsed_reading(df: DataFrame, text: Column, prefix: str = "_p") -> Data
         | absent("temp")
         | absent("timestamp")
     )
-    bad_int = F.col(f"{prefix}_temp").isNull() | F.col(f"{prefix}_ms").isNull()
+    # A time outside TIMESTAMP is as bad as no integer: a valid reading always has an event time.
+    bad_int = F.col(f"{prefix}_temp").isNull() | _millis_to_ts(F.col(f"{prefix}_ms")).isNull()
     return staged.select(
         "*",
         missing.alias(f"{prefix}_missing"),

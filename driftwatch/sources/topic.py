@@ -36,22 +36,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the cluster has cores over all cores.
-
-    Large tables already arrive in many splits and are returned unchanged; a
-    small table stored as one row group would otherwise decode in one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed log table, with log time as a TIMESTAMP."""
     df = spark.read.parquet(table_path(data_dir, "topic_records"))
-    return spread_scan(df.withColumn("timestamp", F.col("timestamp").cast("timestamp")))
+    return df.withColumn("timestamp", F.col("timestamp").cast("timestamp"))
 
 
 def read_kafka(spark: SparkSession, servers: str, topics: str, starting: str = "earliest") -> DataFrame:
@@ -137,8 +125,13 @@ def trace_counts(trace: DataFrame) -> DataFrame:
 
 
 def sample_trace(trace: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Bernoulli sample of trace rows, reproducible for the same input and seed."""
-    return trace.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Bernoulli sample of trace rows, the same for the same input and seed however it is partitioned.
+
+    Each row draws by a hash of its record and, among repeats of the record, its copy number.
+    """
+    copy = F.row_number().over(Window.partitionBy("topic", "partition", "offset").orderBy("log_ms", "line"))
+    draw = F.pmod(F.xxhash64("topic", "partition", "offset", "_copy", F.lit(seed)), F.lit(1 << 30))
+    return trace.withColumn("_copy", copy).where(draw < fraction * (1 << 30)).drop("_copy")
 
 
 def offset_gaps(records: DataFrame) -> DataFrame:
