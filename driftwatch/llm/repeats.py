@@ -184,7 +184,7 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     empty. Rows with the same id don't match each other; a row without an id stays whole.
     """
     spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # blocks, ranges and shards, held whole by a task
     block = F.pmod(F.xxhash64(F.col(id_col), F.col(text_col)), F.lit(parts)).cast("int")
     rest = F.struct(*[F.col(c) for c in docs.columns if c != text_col])
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"), rest.alias("rest"), block.alias("block"))
@@ -213,7 +213,7 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             keys.append((seed % np.uint64(parts)).astype(np.int64) * parts + block)
             hashes.append(seed)
             held += len(seed)
-            if held > 2_000_000:
+            if held > 500_000:
                 yield flush()
                 keys, hashes, held = [], [], 0
         if held:
@@ -255,7 +255,7 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         sent = []
         if found:
             found = pa.concat_tables(found)
-            shard = (found["seed"].to_numpy() % np.uint64(2 * parts)).astype(np.int32)
+            shard = (found["seed"].to_numpy() % np.uint64(parts)).astype(np.int32)
             order = np.argsort(shard, kind="stable")
             found, shard = found.take(pa.array(order)), shard[order]
             cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=-1))
