@@ -9,7 +9,6 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from driftwatch.llm import licenses, near_duplicates, neighbours, packing, pieces, quality, repeats, spread, token_files
