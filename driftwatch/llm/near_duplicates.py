@@ -107,6 +107,53 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
+def _differences(stars: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """What each ``node`` and its ``hub`` do not share (``apart``), and the sizes of their sets.
+
+    Shingles that the hub lacks come first, as few other nodes have them; both parts are sorted.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text_a"):
+            (x, at_x), (y, at_y) = shingle_sets(batch["text_a"], size), shingle_sets(batch["text_b"], size)
+            apart = []
+            for a, b, c, d in zip(at_x[:-1], at_x[1:], at_y[:-1], at_y[1:]):
+                hub, node = x[a:b], y[c:d]
+                apart.append(np.concatenate([np.setdiff1d(node, hub, True), np.setdiff1d(hub, node, True)]).view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch["hub"], batch["node"], pa.array(np.diff(at_x)), pa.array(np.diff(at_y)), pa.array(apart, pa.list_(pa.int64()))],
+                ["hub", "node", "n_hub", "n_node", "apart"])
+
+    left = texts.select(F.col("node").alias("hub"), F.col("text").alias("text_a"))
+    right = texts.select("node", F.col("text").alias("text_b"))
+    return stars.join(left, "hub").join(right, "node").select("hub", "node", "text_a", "text_b").mapInArrow(
+        compare, "hub long, node long, n_hub long, n_node long, apart array<long>")
+
+
+def _pairs_around_hubs(stars: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes around one hub that may be linked though they are in different components.
+
+    One node of such a pair, X, is not linked with the hub. With ``c = (1 - s) / (1 + s)`` for a
+    threshold s, sets x and y are linked if they differ in at most c (|x| + |y|) shingles, so what
+    X and Y have apart from the hub must overlap, by at least (|X| + |Y| - c (|x| + |y|)) / 2 and by s / (1 + s)
+    of Y. The first shingle that they share, in an order common to both, must leave room for that overlap.
+    """
+    near, far = 100 - percent, 100 + percent
+    stars = stars.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    hubs = found.select(F.col("node").alias("hub"), F.col("component").alias("of_hub"))
+    stars = stars.join(hubs, "hub", "left").withColumn("outside", F.col("component") != F.coalesce("of_hub", "hub"))
+    mixed = stars.where("outside").select("hub").distinct()
+    n = F.size("apart")
+    left = n - F.col("place")
+    places = stars.join(mixed, "hub", "left_semi").select("*", F.posexplode("apart").alias("place", "shingle"))
+    places = cut_lineage(places.where(F.col("outside") | (left * far >= n * percent)).select(
+        F.xxhash64("hub", "shingle").alias("key"), "node", "component", "outside",
+        (n * far - F.col("n_node") * near).alias("need"), ((left - F.col("place")) * far + F.col("n_node") * near).alias("room")))
+    x, y = places.alias("x"), places.alias("y")
+    return x.join(y, F.expr("""x.key = y.key and x.node < y.node and x.component <> y.component and (x.outside or y.outside)
+                               and x.need <= y.room and y.need <= x.room""")).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+
+
 def _alike(most_bits: int):
     """Condition on two sketches: their XOR has at most ``most_bits`` bits."""
     bits = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
@@ -122,9 +169,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     bitmaps of the MinHash samples, estimate a candidate pair's similarity from the bits of their XOR; pairs
     below the threshold by more than ``slack`` (six standard errors) go, all others are checked on full sets.
 
-    No band emits all its pairs. First each node is checked against the best-connected node of each
-    of its bands, which joins groups of copies around their original. Then only nodes outside the
-    largest component of their band are compared with its other components.
+    No band emits all its pairs. First each node is compared with the best-connected node of each of
+    its bands, the hub, which joins groups of copies around their original. Other nodes of a band can
+    only be linked if they differ from the hub in the same places; those differences are looked up in an index.
 
     Returns one row per input row: the id column, ``n_shingles``, ``component_id`` (smallest id
     reachable) and ``kept`` (whether that is the row's own id). A null text or one without words has
@@ -150,26 +197,19 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     delta = 2 * SAMPLES * (1 - percent / 100 + slack)
     most_bits = math.ceil(SKETCH_BITS / 2 * (1 - math.exp(-2 * delta / SKETCH_BITS)))
 
-    def alike(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        left = sketches.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a"))
-        right = sketches.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b"))
-        return pairs.join(left, "a").join(right, "b").where(_alike(most_bits)).select("a", "b")
-
     ranked = bands.join(sketches.select("node", "degree").distinct(), "node")
-    hubs = ranked.groupBy("band").agg(F.max(F.struct("degree", (-F.col("node")).alias("minus"))).alias("hub"))
-    stars = bands.join(hubs, "band").select((-F.col("hub.minus")).alias("a"), F.col("node").alias("b"))
-    links = cut_lineage(_confirmed(alike(stars), texts, words, percent))
-
+    hubs = ranked.groupBy("band").agg(F.max(F.struct("degree", (-F.col("node")).alias("minus"))).alias("top"))
+    stars = bands.join(hubs, "band").select((-F.col("top.minus")).alias("hub"), "node").where("hub <> node").distinct()
+    stars = cut_lineage(_differences(stars, texts, words))
+    linked_to_hub = F.size("apart") * (100 + percent) <= (F.col("n_hub") + F.col("n_node")) * (100 - percent)
+    links = stars.where(linked_to_hub).select(F.col("hub").alias("a"), F.col("node").alias("b"))
     found = components(links)
-    placed = bands.select("band", "node").join(found, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
-    counts = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    main = counts.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("k")).where("k > 1")
-    placed = cut_lineage(placed.join(main.select("band", F.col("main.component").alias("main")), "band"))
-    outside = placed.where("component <> main").select("band", F.col("node").alias("a"), F.col("component").alias("of_a"))
-    others = placed.select("band", F.col("node").alias("b"), F.col("component").alias("of_b"))
-    rest = outside.join(others, "band").where("of_a <> of_b").select("a", "b")
-    late = cut_lineage(_confirmed(cut_lineage(alike(rest).join(links, ["a", "b"], "left_anti")), texts, words, percent))
+
+    left = sketches.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a"))
+    right = sketches.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b"))
+    rest = _pairs_around_hubs(stars, found, percent).distinct()
+    rest = cut_lineage(rest.join(left, "a").join(right, "b").where(_alike(most_bits)).select("a", "b").distinct())
+    late = cut_lineage(_confirmed(rest, texts, words, percent))
     if not late.isEmpty():
         found = components(links.union(late))
 
