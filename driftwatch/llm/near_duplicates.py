@@ -124,9 +124,10 @@ def _differences(stars: DataFrame, texts: DataFrame, size: int) -> DataFrame:
                 [batch["hub"], batch["node"], pa.array(np.diff(at_x)), pa.array(np.diff(at_y)), pa.array(apart, pa.list_(pa.int64()))],
                 ["hub", "node", "n_hub", "n_node", "apart"])
 
-    left = texts.select(F.col("node").alias("hub"), F.col("text").alias("text_a"))
-    right = texts.select("node", F.col("text").alias("text_b"))
-    return stars.join(left, "hub").join(right, "node").select("hub", "node", "text_a", "text_b").mapInArrow(
+    # Without renamed columns, both joins read one exchange of the texts.
+    x, y = texts.alias("x"), texts.alias("y")
+    both = stars.alias("star").join(x, F.expr("star.hub = x.node")).join(y, F.expr("star.node = y.node"))
+    return both.select("star.hub", "star.node", F.col("x.text").alias("text_a"), F.col("y.text").alias("text_b")).mapInArrow(
         compare, "hub long, node long, n_hub long, n_node long, apart array<long>")
 
 
@@ -181,13 +182,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     signed = cut_lineage(_signatures(rows, words))
     linked = signed.where("n_shingles > 0 and doc is not null")
-    nodes = linked.groupBy("print").agg(F.min("doc").alias("node"))
-    nodes = cut_lineage(nodes)
-    members = linked.join(nodes, "print")
-    first = members.where("doc = node").select("node", "bands", "sketch")
-    bands = cut_lineage(first.select("node", F.explode("bands").alias("band")).distinct())
-    sizes = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    bands = cut_lineage(bands.join(sizes, "band"))
+    first = linked.groupBy("print").agg(F.min(F.struct("doc", "bands", "sketch")).alias("first"))
+    first = cut_lineage(first.select("print", F.col("first.doc").alias("node"), "first.bands", "first.sketch"))
+    # Both sides of the join read one exchange, as they use the same columns.
+    bands = first.select("node", F.explode(F.array_distinct("bands")).alias("band")).repartition("band")
+    sizes = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"))
+    bands = cut_lineage(bands.join(sizes.where("low < high").select("band", "n"), "band"))
 
     degree = bands.groupBy("node").agg(F.sum("n").alias("degree"))
     sketches = cut_lineage(first.join(degree, "node").select("node", "sketch", "degree"))
@@ -213,7 +213,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     if not late.isEmpty():
         found = components(links.union(late))
 
-    groups = nodes.join(found, "node", "left").select("print", F.coalesce("component", "node").alias("component"))
+    groups = first.join(found, "node", "left").select("print", F.coalesce("component", "node").alias("component"))
     # Rows with one id are one document, whichever of its texts is linked.
     own = linked.select("print", "doc").join(groups, "print").groupBy("doc").agg(F.min("component").alias("component"))
     out = signed.select("doc", "n_shingles").join(own, "doc", "left")
