@@ -102,6 +102,18 @@ def test_near_duplicates_match_all_pairs(spark, docs):
     assert near_duplicates.near_duplicate_groups(empty(spark)).count() == 0
 
 
+def test_near_duplicates_link_texts_that_share_their_distance_from_a_hub(spark):
+    # Made-up words: copies of one text with one edit each, and pairs with the same five edits and one more.
+    base = [f"w{i}" for i in range(120)]
+    edit = lambda words, places, tag: [f"{tag}{i}" if i in places else w for i, w in enumerate(words)]
+    rows = [(i, " ".join(edit(base, {5 * i}, "copy"))) for i in range(20)]
+    for k in range(6):
+        far = edit(base, {10 + k, 30 + k, 50 + k, 70 + k, 90 + k, 110 + k}, f"far{k}-")
+        rows += [(100 + 2 * k, " ".join(far)), (101 + 2 * k, " ".join(edit(far, {20}, "more")))]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=4).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {d: 0 if d < 100 else d - d % 2 for d, _ in rows}
+
+
 def test_repeated_passages_match_all_strings(spark, docs):
     seen, expected = set(), {}
     for r in sorted({(r["doc_id"], r["text"] or "") for r in docs.where("doc_id is not null").collect()}):
