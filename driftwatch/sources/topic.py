@@ -12,6 +12,8 @@ transforms run over a landed Parquet table, a Kafka batch read
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -211,51 +213,36 @@ def positions_in_force(commits: DataFrame) -> DataFrame:
 
 
 def upsert_positions(spark: SparkSession, new_commits: DataFrame, table: str) -> DataFrame:
-    """Fold newly arrived commits into a positions table keyed by (group, topic, partition).
+    """Add newly arrived commits to a positions table and return the positions in force.
 
-    The position in force is the later of the stored one and the newest new
-    commit; ``commits`` adds the new distinct commit rows. The merged table is
-    written to a fresh version folder ``<table>/v=<n>`` and the newest version
-    is what :func:`read_positions` returns, so a failed write never damages the
-    previous state.
+    The table keeps each distinct commit: a call writes those not stored yet
+    as a new part ``<table>/part=<id>``. Repeated commits and reruns therefore
+    change nothing, and what a failed write leaves behind is never read.
     """
-    new = positions_in_force(new_commits)
-    current = read_positions(spark, table)
-    if current is None:
-        merged = new
-        version = 0
-    else:
-        version = current[1] + 1
-        both = current[0].unionByName(new)
-        merged = both.groupBy(*COMMIT_KEY).agg(
-            F.max(F.struct("commit_time", "committed_offset")).alias("_in_force"),
-            F.sum("commits").alias("commits"),
-        ).select(
-            *COMMIT_KEY,
-            F.col("_in_force.committed_offset").alias("committed_offset"),
-            F.col("_in_force.commit_time").alias("commit_time"),
-            F.col("commits").cast("bigint").alias("commits"),
-        )
-    merged.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/v={version}")
-    return read_positions(spark, table)[0]
-
-
-def read_positions(spark: SparkSession, table: str) -> tuple[DataFrame, int] | None:
-    """The newest version of a positions table written by :func:`upsert_positions`."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return None
-    versions = [
-        int(s.getPath().getName().split("=", 1)[1])
-        for s in fs.listStatus(jvm_path)
-        if s.getPath().getName().startswith("v=")
-        and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-    ]
-    if not versions:
+    stored = _stored_commits(spark, table)
+    fresh = new_commits.distinct()
+    if stored is not None:
+        fresh = fresh.subtract(stored.select(fresh.columns))
+    fresh.write.parquet(f"{table.rstrip('/')}/part={uuid.uuid4().hex}")
+    return read_positions(spark, table)
+
+
+def _stored_commits(spark: SparkSession, table: str) -> DataFrame | None:
+    """Commits of all completely written parts of a positions table."""
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folder = path_of(table)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
         return None
-    latest = max(versions)
-    return spark.read.parquet(f"{table.rstrip('/')}/v={latest}"), latest
+    parts = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part=")]
+    written = [p.toString() for p in parts if fs.exists(path_of(p, "_SUCCESS"))]
+    return spark.read.parquet(*written) if written else None
+
+
+def read_positions(spark: SparkSession, table: str) -> DataFrame | None:
+    """The positions in force of a table kept by :func:`upsert_positions` (None: nothing stored yet)."""
+    stored = _stored_commits(spark, table)
+    return None if stored is None else positions_in_force(stored)
 
 
 def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
@@ -281,11 +268,10 @@ def unread_records(records: DataFrame, commits: DataFrame, group: str) -> DataFr
         "topic", "partition", F.col("committed_offset").alias("start_offset")
     )
     topics = mine.select("topic").distinct()
-    candidates = dedup_landed(records.join(topics, "topic", "left_semi"))
-    joined = candidates.join(mine, ["topic", "partition"], "left")
-    return joined.where(
-        F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
-    ).select(*RECORD_COLUMNS)
+    # Positions are joined first, so only unread records are shuffled to drop landing repeats.
+    candidates = records.join(topics, "topic", "left_semi").join(mine, ["topic", "partition"], "left")
+    unread = candidates.where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset")))
+    return dedup_landed(unread.select(*RECORD_COLUMNS))
 
 
 def commits_after(records: DataFrame, group: str, commit_time: Column | None = None) -> DataFrame:

@@ -22,7 +22,10 @@ def test_positions_upsert_equals_compaction(spark, scratch):
     merged = topic.upsert_positions(spark, spark.createDataFrame(later, COMMIT_SCHEMA), table)
     at_once = topic.positions_in_force(spark.createDataFrame(first + later, COMMIT_SCHEMA))
     cols = ["group_id", "topic", "partition", "committed_offset", "commit_time", "commits"]
-    assert sorted(merged.select(*cols).collect()) == sorted(at_once.select(*cols).collect())
+    expected = sorted(at_once.select(*cols).collect())
+    assert sorted(merged.select(*cols).collect()) == expected
+    again = topic.upsert_positions(spark, spark.createDataFrame(later + later, COMMIT_SCHEMA), table)  # a rerun
+    assert sorted(again.select(*cols).collect()) == expected
 
 
 def test_commits_after_processing_skip_read_records(spark):
