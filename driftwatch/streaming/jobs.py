@@ -198,14 +198,16 @@ def repetition_stream(
 ) -> DataFrame:
     """Streaming repetition detector for one rule over event-time readings (see RepetitionProcessor)."""
     keys = keys or []
+    # Without keys, all readings share one group; its key has to be a column of the input.
+    grouping = keys or ["_all"]
     staged = _processor_input(events).withWatermark("ts", delay).where(_qualifying_or_beat(condition))
     staged = staged.select(
         "*",
         F.lit(None).cast("bigint").alias("rule_id"),
         F.lit(occurrences).alias("rule_n"),
         F.lit(duration_ms).cast("bigint").alias("rule_d_ms"),
+        F.lit(0).alias("_all"),
     )
-    grouping = keys if keys else [F.lit(0).alias("_all")]
     device = (keys.index("device_type"), keys.index("device_id")) if {"device_type", "device_id"} <= set(keys) else None
     return (
         staged.groupBy(*grouping)

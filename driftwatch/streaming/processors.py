@@ -65,9 +65,9 @@ def _split_late(rows: Iterator[pd.DataFrame], watermark: int) -> tuple[list[dict
     """Separate heartbeats (ignored), late rows and on-time rows; also return per-key parameters."""
     late, on_time, params = [], [], {}
     for pdf in rows:
-        for r in pdf.to_dict("records"):
-            if r["kind"] != "reading":
-                continue
+        # A heartbeat's null temperature turns the column into floats.
+        readings = pdf[pdf["kind"] == "reading"].astype({"temp": "int64"})
+        for r in readings.to_dict("records"):
             for name in ("rule_id", "rule_n", "rule_d_ms", "window_start_ms", "window_end_ms"):
                 if name in r and r[name] is not None and not pd.isna(r[name]):
                     params[name] = int(r[name])

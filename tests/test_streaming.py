@@ -64,6 +64,19 @@ def test_detector_stream_with_restart_late_row_and_heartbeat(spark, scratch):
     assert len(counts) >= 3
 
 
+def test_fleet_wide_detector_with_a_heartbeat_among_its_readings(spark, scratch):
+    jobs.prepare(spark)
+    land, out = f"{scratch}/land", f"{scratch}/out"
+    os.makedirs(land)
+    _land(spark, land, "c0", [_reading(0, 0, 0, 10), _reading(0, 1, 30, 11, device="2"), (0, 0, 31, None, HEARTBEAT_TOPIC)])
+    _land(spark, land, "c1", [(0, 1, 20000, None, HEARTBEAT_TOPIC)])
+    stream = jobs.repetition_stream(
+        event_time_readings(landed_records(spark, f"{land}/*")), routing.is_cold(21), 2, 60_000, delay="1 hour")
+    jobs.run_available_now(stream, f"{scratch}/ckpt", jobs.alert_tables(out))
+    alerts = spark.read.parquet(f"{out}/alerts").collect()
+    assert [(r.first_offset, r.last_offset, r.temps) for r in alerts] == [(0, 1, "10 11")]
+
+
 def test_window_count_stream_emits_each_window_once(spark, scratch):
     jobs.prepare(spark)
     land, out, ckpt = f"{scratch}/land", f"{scratch}/out", f"{scratch}/ckpt"
