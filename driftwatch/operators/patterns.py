@@ -237,38 +237,46 @@ def _resolve_entries(maps: DataFrame, keys: list[str], fold_group: int = FOLD_GR
 
 
 def _accept_scan(keys: list[str]):
-    """Per-partition scan over candidates sorted by (keys, chunk, row): yields the accepted ones."""
+    """Per-partition scan over candidates sorted by (keys, chunk, row): yields the accepted ones.
+
+    Of consecutive candidates, every N-th is accepted, from the first that the last match leaves free.
+    """
+    chunk = keys + ["_g"]
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        prev_key: tuple | None = None
+        open_chunk: tuple | None = None
         last_end = 0
         for pdf in batches:
             if pdf.empty:
                 continue
-            key_cols = [pdf[c].to_list() for c in keys]
-            gs = pdf["_g"].to_numpy()
-            rns = pdf["_rn"].to_numpy()
-            ns = pdf["_n"].to_numpy()
-            ks = pdf["_k"].to_numpy()
-            entries = pdf["_entry"].to_numpy()
+            groups = pdf.groupby(chunk, dropna=False, sort=False).ngroup().to_numpy()
+            rns, ns = pdf["_rn"].to_numpy(), pdf["_n"].to_numpy()
+            entry_ends = (pdf["_g"] * pdf["_k"] + 1 + pdf["_entry"] - pdf["_n"]).to_numpy()
+            new_chunk = np.diff(groups, prepend=-1) != 0
+            new_chunk[0] = _identity(pdf, chunk, 0) != open_chunk
+            open_chunk = _identity(pdf, chunk, -1)
+            breaks = new_chunk | (np.diff(rns, prepend=rns[0] - 1) != 1)
+            starts = np.flatnonzero(breaks | (np.arange(len(pdf)) == 0))
             keep = np.zeros(len(pdf), dtype=bool)
-            for i in range(len(pdf)):
-                ident = tuple(col[i] for col in key_cols) + (int(gs[i]),)
-                n = int(ns[i])
-                if ident != prev_key:
-                    prev_key = ident
-                    r0 = int(gs[i]) * int(ks[i]) + 1
-                    last_end = r0 + int(entries[i]) - n
-                rn = int(rns[i])
-                if rn >= last_end + n:
-                    keep[i] = True
-                    last_end = rn
+            for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(pdf)]):
+                if new_chunk[start]:
+                    last_end = int(entry_ends[start])
+                n = int(ns[start])
+                first = start + max(0, last_end + n - int(rns[start]))
+                if first < end:
+                    keep[first:end:n] = True
+                    last_end = int(rns[first + (end - 1 - first) // n * n])
             if keep.any():
                 yield pdf.loc[keep, keys + ["_rn"]]
 
     return scan
 
 
+def _identity(pdf: pd.DataFrame, columns: list[str], row: int) -> tuple:
+    values = (pdf[c].iloc[row] for c in columns)
+    return tuple(None if pd.isna(v) else v for v in values)
+
+
 def accepted_matches(
     events: DataFrame,
     keys: list[str] | None,
