@@ -47,7 +47,7 @@ def test_reading_reasons_and_values(spark):
             assert row.temp == temp
             assert row.value_text is None
         else:
-            assert row.temp is None or reason is not None
+            assert row.value_text == (payload.decode("utf-8", "replace") if payload is not None else None)
 
 
 def test_text_is_kept_exactly(spark):

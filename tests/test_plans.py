@@ -62,4 +62,6 @@ def test_matches_have_n_event_rows(spark, data_root):
     d = f"{data_root}/sf0.001"
     detail = alerts.match_event_rows(spark, d)
     per_match = detail.groupBy("rule_id", "first_partition", "first_offset").count()
-    assert per_match.where("count < 1").count() == 0
+    rules = spark.read.parquet(f"{d}/alert_rules.parquet").select("rule_id", "occurrences").distinct()
+    assert per_match.join(rules, "rule_id").where("count <> occurrences").count() == 0
+    assert per_match.count() > 0
