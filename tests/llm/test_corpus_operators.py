@@ -85,6 +85,18 @@ def test_lines_on_many_sites_go(spark):
     assert spread.drop_widespread_lines(empty(spark)).count() == 0
 
 
+def test_short_pages_lose_shared_lines_but_copies_stay_whole(spark):
+    # Made-up pages: a frame around a few words of their own, and an article that ten sites hold with one edit each.
+    frame = "a banner that is much longer than the page itself, as on every site"
+    article = [f"line {k} of an article that many sites have taken over" for k in range(12)]
+    rows = [(i, f"{frame}\nown words {i}", f"s{i}", None, None) for i in range(10)]
+    rows += [(20 + i, "\n".join([*article[:i], f"edited {i}", *article[i + 1:]]), f"s{i}", None, None) for i in range(10)]
+    rows += [(40 + i, f"{frame}\nthe same words twice", f"s{i}", None, None) for i in range(2)]
+    got = {r["doc"]["doc_id"]: r for r in spread.drop_widespread_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [got[i]["clean_text"] for i in range(10)] == [f"own words {i}" for i in range(10)]
+    assert all(got[i]["clean_text"] == got[i]["doc"]["text"] and got[i]["n_removed"] == 0 for i in (*range(20, 30), 40, 41))
+
+
 def test_near_duplicates_match_all_pairs(spark, docs):
     sets, group = {}, {}
     for r in docs.where("doc_id is not null").collect():
