@@ -17,16 +17,23 @@ _VISIBLE = (_BYTES > 32) & (_BYTES < 127)
 _MARK = _VISIBLE & ~_LETTER & ~np.isin(_BYTES, range(48, 58))
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def word_starts(data: np.ndarray, offsets: np.ndarray, whole: tuple[bytes, ...] = ()) -> np.ndarray:
     """Places where UTF-8 texts can be cut without changing their tokens.
 
     The tokenizer's pre-split never joins text across the start of white space, nor from a letter to
     a mark. Cuts are made where the character before is surely no white space: visible ASCII, or a
-    letter of the Latin-1 block (first byte C3, but for the two arithmetic signs).
+    letter of the Latin-1 block (first byte C3, but for the two arithmetic signs). The strings in
+    ``whole``, which the tokenizer finds before it splits, are not cut, nor parted from what is beside them.
     """
     before, before2 = np.roll(data, 1), np.roll(data, 2)
     accented = (before2 == 0xC3) & (before != 0x97) & (before != 0xB7)
     cut = (_SPACE[data] & (_VISIBLE[before] | accented)) | (_MARK[data] & (_LETTER[before] | accented))
+    raw = data.tobytes() if whole else b""
+    for content in whole:
+        at = raw.find(content)
+        while at >= 0:
+            cut[at : at + len(content) + 1] = False
+            at = raw.find(content, at + 1)
     cut[offsets[:-1][offsets[:-1] < len(data)]] = True
     return np.flatnonzero(cut)
 
@@ -40,7 +47,7 @@ class WordEncoder:
     def __init__(self, path: str, limit: int = 2_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self._added = tuple(t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values())
         self._limit = limit
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self._forget()
@@ -63,7 +70,7 @@ class WordEncoder:
         if len(self._words) > self._limit:
             self._forget()
         data, offsets = byte_buffer(texts)
-        starts = word_starts(data, offsets)
+        starts = word_starts(data, offsets, self._added)
         place, new = self._words.places(data, starts, np.append(starts[1:], len(data))[: len(starts)])
         if new:
             self._learn(new)

@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer, models
 
 from driftwatch.llm import licenses, near_duplicates, neighbours, packing, pieces, quality, repeats, spread, token_files
-from driftwatch.llm.tokens import tokenizer_file
+from driftwatch.llm.tokens import WordEncoder, tokenizer_file
 
 SCHEMA = "doc_id long, text string, source string, doc string, rest int"
 BPE, PIECES = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
@@ -144,10 +144,19 @@ def test_repeated_passages_match_all_strings(spark, docs):
 
 def encoded(docs):
     known = Tokenizer.from_file(BPE)
-    known.encode_special_tokens = True
     return [(r["doc_id"], np.array([*known.encode(r["text"] or "", add_special_tokens=False).ids, 2], "<u4")) for r in docs.collect()]
 
 
+def test_added_tokens_in_a_text_are_encoded_as_the_tokenizer_does():
+    # Made-up texts that hold the end marker, whole, doubled, broken, and split between two texts.
+    mark = "<|endoftext|>"
+    texts = [f"a {mark} b", f"word{mark}word", f"{mark}{mark}  {mark}\n", "a <|endof text|>", "x <|endof", "text|> y", None, mark, f"é{mark}, z"]
+    ids, offsets = WordEncoder(BPE).encode(pa.array(texts))
+    plain = Tokenizer.from_file(BPE)
+    assert [ids[a:b].tolist() for a, b in itertools.pairwise(offsets)] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert 50256 in ids[: offsets[1]]
+
+
 def test_token_files_give_back_the_ids(spark, docs, scratch):
     docs = docs.where("doc_id is not null")
     index = token_files.write_token_files(docs, scratch, BPE, size=64)
