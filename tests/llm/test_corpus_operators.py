@@ -73,6 +73,16 @@ def test_quality_rejects_what_loses_its_lines(spark):
     assert got[3]["clean_text"] == prose
 
 
+def test_quality_keeps_prose_with_a_few_separators(spark):
+    # Made-up prose: a long line with three separators, and Catalan spelling with a dot inside words.
+    long = " ".join(f"word{i} and" for i in range(60)) + " | one » two • three."
+    catalan = "La col·lecció il·lustra un treball excel·lent que la gent del poble coneix bé."
+    menu = "Inici · Notícies · Esports · Botiga · Ajuda i contacte per a tots els lectors"
+    rows = spark.createDataFrame([(1, long), (2, catalan), (3, menu)], "doc_id long, text string")
+    got = {r["doc"]["doc_id"]: (r["kept"], r["n_lines_removed"]) for r in quality.judge_lines(rows).collect()}
+    assert got == {1: (True, 0), 2: (True, 0), 3: (False, 1)}
+
+
 def test_lines_on_many_sites_go(spark):
     own = "line number {} of a page, longer than what all pages share between them"
     rows = [(i, f"shared banner\n{own.format(i)}", f"s{i}", None, None) for i in range(8)]
