@@ -86,8 +86,8 @@ def test_summary_of_small_conversations(turns):
     got = {r["conv_id"]: r for r in repair_summary(turns, ids).collect()}
     sha = lambda *lines: hashlib.sha256("\n".join(lines).encode()).hexdigest()
     assert set(got) == {1, 2, 3, 4, 9, None}
-    # "Early." comes first, as it has no turn number; then the system turn can't stay.
-    assert tuple(got[1])[1:] == (1, 0, 1, 1, 2, 7, "DKKKD", sha("system:Be brief.", "user:Hello?", "assistant:Hi"))
+    # "Early." comes first, as it has no turn number; the system turn after it becomes the answer.
+    assert tuple(got[1])[1:] == (1, 0, 1, 1, 2, 6, "KRKKD", sha("user:Early.", "assistant:Be brief.", "user:Hello?", "assistant:Hi"))
     assert tuple(got[2])[1:] == (0, 0, 0, 0, 0, 2, "IK", sha("user:", "assistant:So."))
     assert tuple(got[3])[1:] == (0, 1, 0, 0, 0, 3, "D", sha(""))
     assert tuple(got[4])[1:] == (1, 0, 0, 0, 0, 0, "KK", sha("user:q?", "assistant:" + "Yes. " * 5000))
