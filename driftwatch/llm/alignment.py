@@ -59,20 +59,42 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def token_ends(raw: bytes, cuts: list[int], tokens: list[bytes]) -> list[int] | None:
-    """Byte offset at which each token of ``raw`` ends; None if the tokens don't spell it.
+class Tokens:
+    """The tokens of a tokenizer over many words: ids, the word of each, where it ends, and which words they don't spell."""
 
-    ``cuts`` are the ends that a tokenizer reports, on whole characters. One that doesn't leave its token the
-    bytes it has, as the token is a part of a character, is moved to where those bytes end.
-    """
-    at, ends = 0, []
-    for cut, token in zip(cuts, tokens):
-        stop = cut if cut - at == len(token) else at + len(token)
-        if raw[at:stop] != token:
-            return None
-        ends.append(stop)
-        at = stop
-    return ends if at == len(raw) else None
+    def __init__(self, ids: list[list[int]], cuts: np.ndarray, vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray):
+        """``data`` holds the words' bytes, word k from ``starts[k]`` to ``starts[k + 1]``.
+
+        ``cuts`` are the ends that the tokenizer reports, on whole characters. Where tokens are parts of a character,
+        such a cut is not yet right; it is moved to where the token's own bytes end.
+        """
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.ids = np.fromiter(itertools.chain.from_iterable(ids), np.int64, lengths.sum())
+        self.word = np.repeat(np.arange(len(ids)), lengths)
+        size = vocabulary.lengths[self.ids]
+        before = np.concatenate([[0], np.cumsum(size)])
+        first = np.cumsum(lengths) - lengths  # token of each word
+        spelled = before[1:] + (starts[:-1] - before[first])[self.word]
+        self.ends = np.where(cuts == spelled, cuts, spelled)
+        self.wrong = before[first + lengths] - before[first] != np.diff(starts)
+        fits = ~self.wrong[self.word]
+        own = vocabulary.data[runs(vocabulary.starts[self.ids[fits]], size[fits])]
+        place = runs(starts[:-1][~self.wrong], np.diff(starts)[~self.wrong])
+        self.wrong[np.searchsorted(starts, place[own != data[place]], "right") - 1] = True
+
+    def only(self, words: np.ndarray) -> None:
+        """Leave out the tokens of other words."""
+        kept = words[self.word]
+        self.ids, self.word, self.ends = self.ids[kept], self.word[kept], self.ends[kept]
+
+
+class Vocabulary:
+    """The bytes of each id, one after the other."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+        self.lengths = np.array([len(t) for t in tokens])
+        self.starts = np.cumsum(self.lengths) - self.lengths
 
 
 class Aligner:
@@ -85,13 +107,15 @@ class Aligner:
         self._b = sentencepiece.SentencePieceProcessor(model_file=pieces)
         alphabet = _byte_alphabet()
         added = self._a.get_added_tokens_decoder()
-        self._a_bytes = {i: t.encode() if i in added else bytes(alphabet[c] for c in t) for t, i in self._a.get_vocab().items()}
-        self._b_bytes = []
-        for i in range(self._b.get_piece_size()):
-            piece = self._b.id_to_piece(i)
-            self._b_bytes.append(bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode())
-            if " " in piece.replace("▁", " ").lstrip(" ") and not self._b.is_control(i):
+        names = [self._a.id_to_token(i) or "" for i in range(max(self._a.get_vocab().values()) + 1)]
+        self._a_bytes = Vocabulary([t.encode() if i in added else bytes(alphabet[c] for c in t) for i, t in enumerate(names)])
+        pieces = [self._b.id_to_piece(i).replace("▁", " ") for i in range(self._b.get_piece_size())]
+        for i, piece in enumerate(pieces):
+            if " " in piece.lstrip(" ") and not self._b.is_control(i):
                 raise ValueError(f"the piece {piece!r} holds a space after another character")
+        self._b_bytes = Vocabulary([bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.encode() for i, p in enumerate(pieces)])
+        # Ids as text after each mark that can come before them in the text of a group.
+        self._spelled = np.array([[f"{mark}{i}" for i in range(max(len(names), len(pieces)))] for mark in (",", "|", ";", "")], object)
         self._forget()
 
     def _forget(self) -> None:
@@ -101,35 +125,49 @@ class Aligner:
         self._starts = np.zeros(1, np.int64)  # of each piece's links
         self._links = np.zeros(0, np.int64)
 
-    def _align(self, word: str, first, second) -> tuple[str | None, tuple[int, int, int, int], list[int]]:
-        raw, a, b = word.encode(), first.ids, [p.id for p in second.pieces]
-        cuts = [end for _, end in first.offsets]
-        if len(raw) > len(word):  # the first tokenizer counts characters, the second bytes
-            bytes_before = [0, *itertools.accumulate(len(c.encode()) for c in word)]
-            cuts = [bytes_before[end] for end in cuts]
-        ends_a = token_ends(raw, cuts, [self._a_bytes[i] for i in a])
-        # The second tokenizer adds the space that the text begins with, so its spans lie one further on.
-        ends_b = token_ends(raw, [p.end + 1 for p in second.pieces], [self._b_bytes[i] for i in b])
-        if ends_a is None or ends_b is None:
-            return None, (0, 0, 0, 0), []
-        groups, links, i, j, from_i, from_j = [], [], 0, 0, 0, 0
-        while i < len(a):
-            links.append(a[i] << _ID_BITS | b[j])
-            end_a, end_b = ends_a[i], ends_b[j]
-            i, j = i + (end_a <= end_b), j + (end_b <= end_a)
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[from_i:i]))}|{','.join(map(str, b[from_j:j]))}")
-                from_i, from_j = i, j
-        return ";".join(groups), (len(a), len(b), len(groups), len(links)), links
-
     def _learn(self, words: list[str]) -> None:
+        """Encode and align new words, all at once."""
+        data = np.frombuffer("".join(words).encode(), np.uint8)
+        characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+        first_character = np.concatenate([[0], np.cumsum([len(w) for w in words])])
+        starts = characters[first_character]
+
         first = self._a.encode_batch(words, add_special_tokens=False)
-        second = self._b.encode([w[1:] for w in words], return_type="proto", num_threads=1)
-        found = [self._align(*x) for x in zip(words, first, second)]
-        self.groups += [g for g, _, _ in found]
-        self._counts = np.concatenate([self._counts, np.array([c for _, c, _ in found], np.int64).reshape(-1, 4)])
-        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum([len(x) for _, _, x in found])])
-        self._links = np.concatenate([self._links, np.array([x for _, _, links in found for x in links], np.int64)])
+        # The second tokenizer adds the space that a word begins with, so its spans lie one further on.
+        second = self._b.encode([w[1:] for w in words], return_type="offset_mapping", num_threads=1)
+
+        def cuts(spans: list[list[tuple[int, int]]], shift: int) -> np.ndarray:
+            ends = np.array([end for own in spans for _, end in own], np.int64)
+            return characters[ends + shift + np.repeat(first_character[:-1], [len(own) for own in spans])]
+
+        a = Tokens([e.ids for e in first], cuts([e.offsets for e in first], 0), self._a_bytes, data, starts)
+        b = Tokens([e["ids"] for e in second], cuts([e["offsets"] for e in second], 1), self._b_bytes, data, starts)
+        sound = ~(a.wrong | b.wrong)
+        a.only(sound)
+        b.only(sound)
+
+        # Between two neighbouring ends lies one token of each kind: the two that overlap there.
+        ends = np.union1d(a.ends, b.ends)
+        one, other = np.searchsorted(a.ends, ends), np.searchsorted(b.ends, ends)
+        links = a.ids[one] << _ID_BITS | b.ids[other]
+        shared = np.intersect1d(a.ends, b.ends, assume_unique=True)
+        tokens = np.concatenate([a.ids, b.ids])
+        group = np.searchsorted(shared, np.concatenate([a.ends, b.ends]))
+        side = np.repeat([0, 1], [len(a.ids), len(b.ids)])
+        order = np.lexsort((side, group))
+        tokens, group, side = tokens[order], group[order], side[order]
+        word = np.concatenate([a.word, b.word])[order]
+        new_group, new_side, new_word = (np.diff(x, prepend=-1) != 0 for x in (group, side, word))
+        mark = np.where(new_word, 3, np.where(new_group, 2, np.where(new_side, 1, 0)))
+        spelled = self._spelled[mark, tokens].tolist()
+        bounds = np.searchsorted(word, np.arange(len(words) + 1)).tolist()
+        self.groups += ["".join(spelled[x:y]) if ok else None for x, y, ok in zip(bounds, bounds[1:], sound.tolist())]
+
+        of_word = lambda places: np.bincount(np.searchsorted(starts, places) - 1, minlength=len(words))
+        counts = [np.bincount(a.word, minlength=len(words)), np.bincount(b.word, minlength=len(words)), of_word(shared), of_word(ends)]
+        self._counts = np.concatenate([self._counts, np.stack(counts, 1)])
+        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(counts[-1])])
+        self._links = np.concatenate([self._links, links])
 
     def align(self, texts: pa.Array) -> tuple[np.ndarray, list[list[str]], np.ndarray, np.ndarray]:
         """Per text its counts (tokens of each kind, groups, links) and its groups; all links, and the text of each.
