@@ -137,19 +137,26 @@ def _pairs_around_hubs(stars: DataFrame, found: DataFrame, percent: int) -> Data
     One node of such a pair, X, is not linked with the hub. With ``c = (1 - s) / (1 + s)`` for a
     threshold s, sets x and y are linked if they differ in at most c (|x| + |y|) shingles, so what
     X and Y have apart from the hub must overlap, by at least (|X| + |Y| - c (|x| + |y|)) / 2 and by s / (1 + s)
-    of Y. The first shingle that they share, in an order common to both, must leave room for that overlap.
+    of Y. Shingles that only one node has apart can't be in the overlap and are left out. The others are looked up
+    rarest first, until the rest has no room for the overlap, so an edit that many nodes share seldom pairs them.
     """
     near, far = 100 - percent, 100 + percent
     stars = stars.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     hubs = found.select(F.col("node").alias("hub"), F.col("component").alias("of_hub"))
     stars = stars.join(hubs, "hub", "left").withColumn("outside", F.col("component") != F.coalesce("of_hub", "hub"))
     mixed = stars.where("outside").select("hub").distinct()
-    n = F.size("apart")
-    left = n - F.col("place")
-    places = stars.join(mixed, "hub", "left_semi").select("*", F.posexplode("apart").alias("place", "shingle"))
-    places = cut_lineage(places.where(F.col("outside") | (left * far >= n * percent)).select(
-        F.xxhash64("hub", "shingle").alias("key"), "node", "component", "outside",
-        (n * far - F.col("n_node") * near).alias("need"), ((left - F.col("place")) * far + F.col("n_node") * near).alias("room")))
+    need = F.size("apart") * far - F.col("n_node") * near
+    shingles = stars.join(mixed, "hub", "left_semi").select(
+        "hub", "node", "component", "outside", F.size("apart").alias("n"), need.alias("need"), F.explode("apart").alias("shingle"))
+    about = F.struct("component", "outside", "n", "need").alias("about")
+    shingles = cut_lineage(shingles.select("hub", "node", about, F.xxhash64("hub", "shingle").alias("key")))
+    shared = shingles.groupBy("key").agg(F.count("*").alias("nodes")).where("nodes > 1")
+    rarest_first = F.sort_array(F.collect_list(F.struct("nodes", "key")))
+    lists = shingles.join(shared, "key").groupBy("hub", "node").agg(F.first("about").alias("about"), rarest_first.alias("keys"))
+    left = F.size("keys") - F.col("place")
+    places = lists.select("*", F.posexplode("keys").alias("place", "found")).select(
+        "found.key", "node", "about.*", (left * 2 * far - F.col("about.need")).alias("room"), left.alias("left"))
+    places = cut_lineage(places.where(F.col("outside") | (F.col("left") * far >= F.col("n") * percent)).drop("n", "left"))
     x, y = places.alias("x"), places.alias("y")
     return x.join(y, F.expr("""x.key = y.key and x.node < y.node and x.component <> y.component and (x.outside or y.outside)
                                and x.need <= y.room and y.need <= x.room""")).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
