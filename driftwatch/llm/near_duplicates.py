@@ -107,6 +107,24 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
+def _texts_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts of the ``wanted`` documents, as a written table of ``node`` and ``text``.
+
+    Most documents are like no other. Spark can leave their texts out of the exchange by a Bloom filter of the wanted ids (8 MB at
+    most), which by default it only builds from small tables for very large ones.
+    """
+    settings = {"enabled": "true", "creationSideThreshold": "10g", "applicationSideScanSizeThreshold": "0"}
+    conf, prefix = rows.sparkSession.conf, "spark.sql.optimizer.runtime.bloomFilter."
+    before = {k: conf.get(prefix + k) for k in settings}
+    try:
+        for k, v in settings.items():
+            conf.set(prefix + k, v)
+        return cut_lineage(rows.join(wanted, "doc", "left_semi").select(F.col("doc").alias("node"), "text").distinct())
+    finally:
+        for k, v in before.items():
+            conf.set(prefix + k, v)
+
+
 def _differences(stars: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     """What each ``node`` and its ``hub`` do not share (``apart``), and the sizes of their sets.
 
@@ -198,8 +216,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     degree = bands.groupBy("node").agg(F.sum("n").alias("degree"))
     sketches = cut_lineage(first.join(degree, "node").select("node", "sketch", "degree"))
-    wanted = sketches.select(F.col("node").alias("doc")).distinct()
-    texts = cut_lineage(rows.join(wanted, "doc").select(F.col("doc").alias("node"), "text").distinct())
+    texts = _texts_of(rows, sketches.where("degree > 1").select(F.col("node").alias("doc")))
 
     delta = 2 * SAMPLES * (1 - percent / 100 + slack)
     most_bits = math.ceil(SKETCH_BITS / 2 * (1 - math.exp(-2 * delta / SKETCH_BITS)))
