@@ -20,13 +20,14 @@ from driftwatch.session import cut_lineage
 class Capacities:
     """What one sequence holds at most, and how much each residual counts when a sequence is chosen.
 
-    Attention cost is the sum of squared piece lengths. ``None`` leaves a capacity unbounded.
+    Attention cost is the sum of squared piece lengths. ``None`` leaves a capacity unbounded. By default tokens decide, and of
+    sequences with about as much room, one with few and short pieces is spared for later.
     """
 
     tokens: int = 1024
-    pieces: int | None = None
-    attention: int | None = None
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0)
+    pieces: int | None = 1024
+    attention: int | None = 1024**2
+    weights: tuple[float, float, float] = (1.0, 0.01, 0.01)
     by: str = "norm"  # or "dot"
 
 

@@ -22,7 +22,7 @@ def _count(text: Column, characters: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
 
 
-def _line_fails(line: Column, max_symbols: float, min_menu: int, menu_share: float, max_shouts: float, furniture_chars: int) -> Column:
+def _line_fails(line: Column, max_symbols: float, min_menu: int, menu_share: float, max_shouts: float, furniture_share: float) -> Column:
     """True for a line that reads as furniture or noise rather than prose."""
     size = F.length(line)
     symbols = _count(line, r"#*$%&|<>{}=~^\\") > max_symbols * size
@@ -31,18 +31,21 @@ def _line_fails(line: Column, max_symbols: float, min_menu: int, menu_share: flo
     menu = (_count(line, "|»›•·") >= min_menu) & (separators >= F.greatest(F.lit(min_menu), menu_share * size))
     # A run of end marks counts as one shout.
     shouts = (F.size(F.split(line, r"[!?]{2,}")) - 1) * 100 > max_shouts * size
-    furniture = F.when(size <= furniture_chars, F.lower(line).rlike("|".join(BOILERPLATE))).otherwise(False)
+    # A sentence may mention a privacy policy; page furniture consists of such phrases to a good part.
+    phrases, low = "|".join(BOILERPLATE), F.lower(line)
+    furniture = F.when(low.rlike(phrases), F.length(F.regexp_replace(low, phrases, "")) <= (1 - furniture_share) * size).otherwise(False)
     return symbols | menu | shouts | furniture
 
 
 def judge_lines(docs: DataFrame, text_col: str = "text", *, min_words: int = 10, max_repeated: float = 0.2,
                 max_lost: float = 0.3, max_symbols: float = 0.1, min_menu: int = 3, menu_share: float = 0.02,
-                max_shouts: float = 3.0, furniture_chars: int = 200, window: int = 5) -> DataFrame:
+                max_shouts: float = 3.0, furniture_share: float = 0.25, window: int = 5) -> DataFrame:
     """Drop failing lines from each document, then reject documents that lost too much text.
 
     A line fails when symbols exceed ``max_symbols`` of its characters, when it has ``min_menu`` menu
     separators and they make up ``menu_share`` of its characters, when it has more than
-    ``max_shouts`` repeated end marks (``!!``) per 100 characters, or when it has at most ``furniture_chars`` characters and holds a boilerplate phrase. A document is rejected when the failing lines held more than ``max_lost`` of
+    ``max_shouts`` repeated end marks (``!!``) per 100 characters, or when boilerplate phrases
+    make up ``furniture_share`` of its characters. A document is rejected when the failing lines held more than ``max_lost`` of
     its characters, when it has fewer than ``min_words`` words, or when more than ``max_repeated`` of
     its words stand in ``window``-word runs found at least twice in it.
 
@@ -50,7 +53,8 @@ def judge_lines(docs: DataFrame, text_col: str = "text", *, min_words: int = 10,
 
     Returns one row per input row: ``doc`` (the input row), ``clean_text``, ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``n_lines_removed``, ``lost``, ``base_failed``,
-    ``kept``. A null or empty text has no words and is rejected.
+    ``kept``. A null or empty text has no words and is rejected. Very long texts are judged whole; repeated rows are
+    judged alike, each for itself.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     first = fence(docs.select(F.struct("*").alias("doc"), text.alias("text"),
@@ -61,7 +65,7 @@ def judge_lines(docs: DataFrame, text_col: str = "text", *, min_words: int = 10,
     grams = F.when(n >= window, F.transform(
         F.sequence(F.lit(0), n - window), lambda i: F.xxhash64(*[at(i + k) for k in range(window)])))
     told = F.filter("lines", lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    fails = F.transform("lines", lambda x: _line_fails(x, max_symbols, min_menu, menu_share, max_shouts, furniture_chars))
+    fails = F.transform("lines", lambda x: _line_fails(x, max_symbols, min_menu, menu_share, max_shouts, furniture_share))
     second = fence(first.select(
         "doc", "lines", n.cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         _count(F.col("text"), SYMBOLS).cast("long").alias("n_symbols"),

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from driftwatch.llm.rows import _BYTE_VALUES, _power, byte_buffer, mix, run_hashes, runs, text_slices
 from driftwatch.session import cut_lineage
@@ -168,7 +168,30 @@ def _matches(sent: pa.Table) -> pa.Table:
                      "start": pa.array(at[rows] - before), "end": pa.array(at[rows] + after)})
 
 
-def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def readable_rest(raw: bytes, gone: np.ndarray) -> str:
+    """What remains of a UTF-8 text without the bytes marked as ``gone``, in whole characters.
+
+    A character that is cut in part stays. Where the two sides of a cut would run together, a space parts them.
+    """
+    edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0)).tolist()
+    parts, at = [], 0
+    inside = lambda i: i < len(raw) and raw[i] & 0xC0 == 0x80
+    for start, end in zip(edges[::2], edges[1::2]):
+        while inside(start):
+            start += 1
+        while inside(end):
+            end -= 1
+        if start < end:
+            parts.append(raw[at:start].decode())
+            at = end
+    parts.append(raw[at:].decode())
+    text = parts[0]
+    for part in parts[1:]:
+        text += part if not text or not part or text[-1].isspace() or part[0].isspace() else f" {part}"
+    return text
+
+
+def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", readable: bool = False) -> DataFrame:
     """Remove from each document every byte of a 50-byte string that a document with a smaller id holds too.
 
     Texts are compared as UTF-8 bytes, as they come in; matches never cross documents.
@@ -180,7 +203,8 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     3. Blocks cut those stretches from their texts.
 
     Returns one row per input row: ``rest`` (the input row without its text), ``n_bytes``,
-    ``n_removed``, ``n_spans`` (maximal removed runs), ``kept`` (binary: what remains). A null text is
+    ``n_removed``, ``n_spans`` (maximal removed runs), ``kept`` (binary: what remains). With ``readable``, ``kept`` is a
+    text instead: whole characters, words that a cut would join kept apart, and null for a null text. A null text is
     empty. Rows with the same id don't match each other; a row without an id stays whole.
     """
     spark = docs.sparkSession
@@ -280,12 +304,14 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 change = np.bincount(start[a:b], minlength=len(raw) + 1) - np.bincount(end[a:b], minlength=len(raw) + 1)
                 stays = np.cumsum(change[: len(raw) + 1]) == 0
             gone = ~stays[: len(raw)]
-            out.append((len(raw), int(gone.sum()), int((gone & ~np.append(False, gone[:-1])).sum()), raw[~gone].tobytes()))
-        columns = [pa.array([r[i] for r in out], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
+            left = raw[~gone].tobytes() if not readable else readable_rest(raw.tobytes(), gone) if gone.any() else text
+            out.append((len(raw), int(gone.sum()), int((gone & ~np.append(False, gone[:-1])).sum()), left))
+        kept_type = pa.string() if readable else pa.binary()
+        columns = [pa.array([r[i] for r in out], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.int64(), kept_type))]
         return pa.table([texts["rest"], *columns], ["rest", "n_bytes", "n_removed", "n_spans", "kept"])
 
     result = StructType([rows.schema["rest"], *[StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")],
-                         StructField("kept", BinaryType())])
+                         StructField("kept", StringType() if readable else BinaryType())])
     return blocks.groupBy("block").cogroup(stretches.groupBy("block")).applyInArrow(cut, result)
 
 

@@ -57,7 +57,7 @@ def drop_widespread_lines(docs: DataFrame, text_col: str = "text", site_col: str
     Lines are compared without surrounding spaces; blank lines stay. Where such lines make up more than
     ``max_share`` of a text, it may be a copy of a document that many sites hold, which would vanish
     from all of them. Such a document stays whole, for document dedup to judge, if another one has the
-    same text or nearly so (both consist of such lines by ``copy_share``), or if it has no other lines.
+    same text or nearly so (both consist of such lines by ``copy_share``). A page of nothing but widespread lines loses them all.
 
     Returns one row per input row: ``doc`` (the input row), ``clean_text``, ``n_lines``, ``n_removed``.
     A null text gives a null ``clean_text`` and no lines. Rows without a site add nothing to a
@@ -82,8 +82,7 @@ def drop_widespread_lines(docs: DataFrame, text_col: str = "text", site_col: str
     left = F.when(F.col("found").isNotNull(), F.filter(lines, stays))
     rows = rows.select("doc", "text", "copy", F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), left.alias("left"))
     cleaned = F.array_join("left", "\n")
-    own_page = F.col("copy").isNull() & F.exists("left", lambda x: F.trim(x) != "")
-    use = F.coalesce((F.length(cleaned) >= (1 - max_share) * F.length("text")) | own_page, F.lit(False))
+    use = F.coalesce((F.length(cleaned) >= (1 - max_share) * F.length("text")) | (F.col("copy").isNull() & F.col("left").isNotNull()), F.lit(False))
     return rows.select(
         "doc", F.when(use, cleaned).otherwise(F.col("text")).alias("clean_text"), F.greatest("n_lines", F.lit(0)).cast("long").alias("n_lines"),
         F.when(use, F.col("n_lines") - F.size("left")).otherwise(0).cast("long").alias("n_removed"))

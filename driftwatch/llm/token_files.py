@@ -81,6 +81,13 @@ class SequenceReader:
         return parts[0] if len(parts) == 1 else np.concatenate(parts) if parts else np.zeros(0, np.uint16)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path as Spark resolves it, with the store that holds it, in the form ``store://host/path``."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    uri = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(found).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}"
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", *,
                       size: int = 2048, end_id: int = 2) -> DataFrame:
     """Encode all documents and write their ids, in ascending order of id, to Arrow files in ``folder``.
@@ -93,7 +100,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, id_col: str
     file), ``n_tokens``, ``start`` (ids of all documents before it). A null or empty text is the end
     token alone. Null ids come first; rows with equal ids are neighbours in any order.
     """
-    folder = folder if "://" in folder else f"file://{folder}"
+    folder = full_uri(docs.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, writer, at = encoder(tokenizer), None, 0

@@ -73,6 +73,14 @@ def test_quality_rejects_what_loses_its_lines(spark):
     assert got[3]["clean_text"] == prose
 
 
+def test_quality_keeps_prose_that_mentions_boilerplate(spark):
+    news = "The company said on Monday that its privacy policy would change next year, after users had complained about it for months."
+    banner = "We use cookies. Accept all cookies or read our cookie policy."
+    rows = spark.createDataFrame([(1, news), (2, f"{news}\n{banner}"), (3, f"{banner} " * 40)], "doc_id long, text string")
+    got = {r["doc"]["doc_id"]: (r["kept"], r["n_lines_removed"]) for r in quality.judge_lines(rows).collect()}
+    assert got == {1: (True, 0), 2: (False, 1), 3: (False, 1)}
+
+
 def test_quality_keeps_prose_with_a_few_separators(spark):
     # Made-up prose: a long line with three separators, and Catalan spelling with a dot inside words.
     long = " ".join(f"word{i} and" for i in range(60)) + " | one » two • three."
@@ -90,7 +98,8 @@ def test_lines_on_many_sites_go(spark):
     rows += [(40, "shared banner", "s1", None, None), (41, None, None, None, None), (42, "", "s2", None, None)]
     got = {r["doc"]["doc_id"]: r for r in spread.drop_widespread_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert all(got[i]["clean_text"] == own.format(i) for i in range(8))
-    assert all(got[i]["n_removed"] == 0 for i in (*range(20, 27), 40, 41, 42))
+    assert all(got[i]["n_removed"] == 0 for i in (*range(20, 27), 41, 42))
+    assert got[40]["clean_text"] == "" and got[40]["n_removed"] == 1  # nothing but what all sites show
     assert got[41]["clean_text"] is None and got[42]["clean_text"] == ""
     assert spread.drop_widespread_lines(empty(spark)).count() == 0
 
@@ -157,6 +166,24 @@ def encoded(docs):
     return [(r["doc_id"], np.array([*known.encode(r["text"] or "", add_special_tokens=False).ids, 2], "<u4")) for r in docs.collect()]
 
 
+def test_rest_of_a_cut_text_reads_well():
+    text = "раз, другойбелка 漢字と🦊 end"
+    raw = text.encode()
+
+    def rest(start, end):
+        gone = np.zeros(len(raw), bool)
+        gone[start:end] = True
+        return repeats.readable_rest(raw, gone)
+
+    assert rest(0, 0) == text and rest(0, len(raw)) == ""
+    for start, end in itertools.combinations(range(len(raw) + 1), 2):
+        left, right = raw[:start].decode(errors="ignore"), raw[end:].decode(errors="ignore")
+        got = rest(start, end)
+        assert got.startswith(left) and got.endswith(right) and "\ufffd" not in got
+    word = len("раз, другой".encode())
+    assert rest(len("раз,".encode()), word) == "раз, белка 漢字と🦊 end"
+
+
 def test_added_tokens_in_a_text_are_encoded_as_the_tokenizer_does():
     # Made-up texts that hold the end marker, whole, doubled, broken, and split between two texts.
     mark = "<|endoftext|>"
@@ -167,6 +194,14 @@ def test_added_tokens_in_a_text_are_encoded_as_the_tokenizer_does():
     assert 50256 in ids[: offsets[1]]
 
 
+def test_token_files_take_any_form_of_path(spark, docs, scratch):
+    few = docs.where("doc_id < 5")
+    expected = sorted(r["ids_crc32"] for r in token_files.read_checksums(token_files.write_token_files(few, scratch, BPE, size=64)).collect())
+    for folder in (f"file:{scratch}/a", f"file://{scratch}/b"):
+        index = token_files.write_token_files(few, folder, BPE, size=64)
+        assert sorted(r["ids_crc32"] for r in token_files.read_checksums(index).collect()) == expected
+
+
 def test_token_files_give_back_the_ids(spark, docs, scratch):
     docs = docs.where("doc_id is not null")
     index = token_files.write_token_files(docs, scratch, BPE, size=64)
