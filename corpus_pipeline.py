@@ -37,10 +37,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds too; every document stays."""
-    # A cut can fall inside a character; what is left of it goes.
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    return drop_repeats(docs).select(_with_text("rest", text, docs))
+    """Cut passages that an earlier document holds too, in whole characters; every document stays."""
+    return drop_repeats(docs, readable=True).select(_with_text("rest", F.col("kept"), docs))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
