@@ -23,6 +23,21 @@ def read_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "alert_rules"))
 
 
+def read_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "rule_edits"))
+
+
+def edited_rules(rules: DataFrame, edits: DataFrame) -> DataFrame:
+    """The rule table after edits: each rule takes the whole definition of its last edit, and goes if that retired it.
+
+    Of edits made at one time, the one with the largest ``edit_id`` is the last.
+    """
+    definition = ["rule_name", "occurrences", "duration_ms", "below_temp", "device_type", "device_id", "per_device"]
+    latest = edits.groupBy("rule_id").agg(F.max_by(F.struct("retired", *definition), F.struct("edited_at", "edit_id")).alias("_last"))
+    untouched = rules.join(latest, "rule_id", "left_anti").select("rule_id", *definition)
+    return untouched.unionByName(latest.where(~F.col("_last.retired")).select("rule_id", *[f"_last.{c}" for c in definition]))
+
+
 def validate_rules(rules: DataFrame) -> DataFrame:
     """Each rule with ``valid`` and the first reason it is not valid (null when valid)."""
     reason = (

@@ -16,6 +16,7 @@ from driftwatch.operators.routing import is_cold
 from driftwatch.session import MICROS_PER_HOUR, epoch_us
 
 DEVICE = ["device_type", "device_id"]
+WINDOW_KEY = [*DEVICE, "window_start", "window_end"]
 
 # Running totals over windows are computed per day of window start, then
 # carried across days from a small per-day summary.
@@ -103,3 +104,25 @@ def type_temp_stats(readings: DataFrame, width: str = "1 minute") -> DataFrame:
         keys=["device_type"],
     )
     return stats.select("window_start", "window_end", "device_type", "n", "min_temp", "max_temp", "avg_temp")
+
+
+def published_and_corrected(readings: DataFrame, late: DataFrame, width: str = "15 seconds", below: int = 21) -> DataFrame:
+    """Window counts per device without and with late readings, and whether the window has any (``late``).
+
+    ``late`` holds the log records (topic, partition, offset) that came too late. A reading sent more than once is late
+    only if all its records are.
+    """
+    record = ["topic", "partition", "offset"]
+    flagged = readings.join(late.select(*record).distinct().withColumn("_late", F.lit(True)), record, "left")
+    once = flagged.groupBy(*DEVICE, "ts", "temp").agg(F.bool_and(F.coalesce("_late", F.lit(False))).alias("_late"))
+    on_time, cold = ~F.col("_late"), is_cold(below)
+    return windowed(once, width, [
+        F.count_if(on_time).alias("n_published"), F.count_if(on_time & cold).alias("cold_published"),
+        F.count("*").alias("n"), F.count_if(cold).alias("cold"), F.bool_or("_late").alias("late"),
+    ], keys=DEVICE)
+
+
+def merge_windows(stored: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The stored window table with corrected windows in place of their old rows; merging again changes nothing."""
+    kept = stored.join(corrections, WINDOW_KEY, "left_anti")
+    return kept.unionByName(corrections.select(*stored.columns))

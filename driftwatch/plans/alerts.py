@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwatch.operators import patterns, routing, rules
+from driftwatch.operators import patterns, routing, rules, spells
 from driftwatch.operators.patterns import Rule
+from driftwatch.operators.readings import without_clock_faults
 from driftwatch.plans.ingest import load_distinct_readings, load_valid_readings
-from driftwatch.session import hour_start
+from driftwatch.session import cut_lineage, hour_start
 
 # Reference SQL (DuckDB) for rule validation: the first failing check names the reason.
 RULE_CHECK_SQL = """
@@ -109,7 +110,11 @@ def _rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_table_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All matches of every valid rule in the rule table, each within its scope, tagged by rule."""
-    summary = patterns.match_summary(_rule_matches(spark, data_dir), rules.RULE_KEY)
+    return _rule_alerts(_rule_matches(spark, data_dir))
+
+
+def _rule_alerts(matches: DataFrame) -> DataFrame:
+    summary = patterns.match_summary(matches, rules.RULE_KEY)
     return summary.select(
         "rule_id",
         F.col("key_type").alias("device_type"),
@@ -124,6 +129,41 @@ def rule_table_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rule_change_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts that the edits of the rule table add or remove, by rule.
+
+    Only rules whose definition changes (not just in name) are replayed, before and after in one run of the detector.
+    """
+    before = rules.read_rules(spark, data_dir)
+    after = rules.edited_rules(before, rules.read_edits(spark, data_dir))
+    definition = ["rule_id", "occurrences", "duration_ms", "below_temp", "device_type", "device_id", "per_device"]
+    sides = before.select(*definition, F.lit(0).alias("side")).unionByName(after.select(*definition, F.lit(1).alias("side")))
+    changed = sides.groupBy(*definition).agg(F.count("*").alias("n"), F.max("side").alias("side")).where("n = 1")
+    # Both versions of a rule run side by side under numbers of their own.
+    versions = cut_lineage(changed.withColumn("rule_id", F.col("rule_id") * 2 + F.col("side")).withColumn("rule_name", F.lit("")))
+    alerts = _rule_alerts(rules.rule_matches(load_distinct_readings(spark, data_dir), versions))
+    alerts = alerts.withColumn("_after", F.pmod("rule_id", F.lit(2)) == 1).withColumn("rule_id", F.floor(F.col("rule_id") / 2))
+    columns = [c for c in alerts.columns if c != "_after"]
+    one_side = alerts.groupBy(*columns).agg(F.count("*").alias("_n"), F.bool_or("_after").alias("_after")).where("_n = 1")
+    return one_side.select("rule_id", F.when(F.col("_after"), "added").otherwise("removed").alias("change"), *columns[1:])
+
+
+def changes_by_rule(changes: DataFrame) -> DataFrame:
+    """How many alerts each rule's edits add and remove."""
+    return changes.groupBy("rule_id").agg(F.count_if(F.col("change") == "added").alias("added"), F.count_if(F.col("change") == "removed").alias("removed"))
+
+
+def invalid_rules_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules that the edits leave without a valid definition, with the reason."""
+    edited = rules.edited_rules(rules.read_rules(spark, data_dir), rules.read_edits(spark, data_dir))
+    return rules.validate_rules(edited).where("not valid")
+
+
+def cold_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken spell of cold readings per device, however long, and when it ended."""
+    return spells.spells(without_clock_faults(load_distinct_readings(spark, data_dir)), routing.is_cold(COLD_BELOW))
+
+
 def match_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per matched reading of each rule match, in match order."""
     matches = _rule_matches(spark, data_dir)

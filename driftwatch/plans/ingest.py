@@ -7,11 +7,13 @@ any shuffle, and deduplication runs on the narrow decoded rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.operators import numbers, readings
-from driftwatch.session import hour_start
+from driftwatch.session import cut_lineage, hour_start, scratch_path
 from driftwatch.sources import topic
 
 # Reference SQL (DuckDB) for the landing dedup: rows sharing a record id are identical.
@@ -107,3 +109,44 @@ def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.groupBy("topic", hour_start("log_ts").alias("hour_start"), "reason").agg(
         F.count(F.lit(1)).alias("n")
     )
+
+
+def ingest_run_balance(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Load the landed log into clean tables and account for every landed row, by topic and hour.
+
+    Writes ``readings``, ``numbers``, ``reading_rejects`` and ``number_rejects`` to ``out``, replacing what an earlier run left there. Each landed
+    row is a repeat of the landing, a reject, a producer's retry, or kept in a table.
+    """
+    out = out or scratch_path(spark, "ingest-run")
+    records = topic.read_records(spark, data_dir)
+    decoded = cut_lineage(readings.decode_records(records))
+    parsed = cut_lineage(numbers.decode_numbers(records).withColumn("topic", F.lit(topic.NUMBERS_TOPIC)))
+    good, bad = decoded.where("reason is null").select(*readings.READING_COLUMNS), decoded.where("reason is not null")
+    tables = {
+        "readings": readings.distinct_readings(good),
+        "numbers": parsed.where("reason is null").drop("reason"),
+        "reading_rejects": bad.select(*readings.REJECT_COLUMNS).distinct(),
+        "number_rejects": parsed.where("reason is not null").drop("number"),
+    }
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(f"{out}/{name}")
+
+    def per_hour(rows: DataFrame, name: str, time: str = "log_ts") -> DataFrame:
+        return rows.groupBy("topic", hour_start(time).alias("hour_start")).agg(F.count("*").alias("n")).withColumn("what", F.lit(name))
+
+    stored = {name: spark.read.parquet(f"{out}/{name}") for name in tables}
+    counts = [per_hour(records.where(F.col("topic").isin(topic.READINGS_TOPIC, topic.NUMBERS_TOPIC)), "landed", "timestamp"),
+              per_hour(good.distinct(), "valid"), per_hour(stored["numbers"], "valid"),
+              per_hour(stored["readings"], "kept"), per_hour(stored["numbers"], "kept"),
+              per_hour(stored["reading_rejects"], "rejected"), per_hour(stored["number_rejects"], "rejected")]
+    together = reduce(DataFrame.unionByName, counts).groupBy("topic", "hour_start")
+    number = lambda name: F.coalesce(F.sum(F.when(F.col("what") == name, F.col("n"))), F.lit(0))
+    return together.agg(number("landed").alias("landed"), (number("landed") - number("rejected") - number("valid")).alias("repeats"),
+                        number("rejected").alias("rejected"), (number("valid") - number("kept")).alias("retries"), number("kept").alias("kept"))
+
+
+def unbalanced_hours(balance: DataFrame) -> DataFrame:
+    """Hours in which some landed rows are not accounted for, or more came out than landed."""
+    parts = ["repeats", "rejected", "retries", "kept"]
+    negative = reduce(lambda a, b: a | b, [F.col(c) < 0 for c in parts])
+    return balance.where((F.col("landed") != sum((F.col(c) for c in parts), F.lit(0))) | negative)

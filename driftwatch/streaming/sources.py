@@ -1,42 +1,11 @@
-"""Streaming inputs: landed log records, live topics and packet files, decoded for event-time jobs.
-
-Event-time jobs watermark on the payload time ``ts``. Two kinds of rows
-feed the watermark:
-
-* valid readings whose device clock agrees with the log clock (readings
-  stamped far ahead would drag the watermark forward and make everything
-  late, and are left out);
-* heartbeats: records of the control topic ``HEARTBEAT_TOPIC`` whose log
-  time says "nothing older than this is still coming". A producer or the
-  landing process sends one when input ends or goes idle, so windows and
-  pending matches can close without waiting for the next reading.
-"""
+"""Live topics as a stream, and streams shown on the console."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from driftwatch.operators.readings import READING_COLUMNS, clock_fault_reason, decode_records
-from driftwatch.sources.topic import RECORD_SCHEMA
-
-HEARTBEAT_TOPIC = "_heartbeat"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-EVENT_COLUMNS = ["kind"] + READING_COLUMNS
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keyed state of the event-time jobs lives in RocksDB (required by transformWithState)."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-
+from pyspark.sql.streaming import StreamingQuery
 
-def landed_records(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Records as they are landed into ``folder`` as Parquet files, in landing order."""
-    return (
-        spark.readStream.schema(RECORD_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+from driftwatch.sources.topic import RECORD_COLUMNS
 
 
 def kafka_records(spark: SparkSession, servers: str, topics: str, starting: str = "latest") -> DataFrame:
@@ -45,35 +14,14 @@ def kafka_records(spark: SparkSession, servers: str, topics: str, starting: str
     return (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", f"{topics},{HEARTBEAT_TOPIC}")
+        .option("subscribe", topics)
         .option("startingOffsets", starting)
         .load()
-        .select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
-    )
-
-
-def event_time_readings(records: DataFrame, ahead_ms: int = 60_000, stale_ms: int = 86_400_000) -> DataFrame:
-    """Valid readings without clock faults, plus heartbeats, ready for an event-time watermark.
-
-    Columns: kind ('reading' or 'heartbeat') and the reading columns.
-    """
-    decoded = decode_records(records).where(F.col("reason").isNull()).select(*READING_COLUMNS)
-    readings = decoded.where(clock_fault_reason(ahead_ms, stale_ms).isNull()).select(
-        F.lit("reading").alias("kind"), *READING_COLUMNS
-    )
-    beats = records.where(F.col("topic") == HEARTBEAT_TOPIC).select(
-        F.lit("heartbeat").alias("kind"),
-        "topic",
-        "partition",
-        "offset",
-        F.col("timestamp").alias("log_ts"),
-        F.col("timestamp").alias("ts"),
-        F.lit(None).cast("string").alias("device_type"),
-        F.lit(None).cast("string").alias("device_id"),
-        F.lit(None).cast("int").alias("temp"),
+        .select(*RECORD_COLUMNS)
     )
-    return readings.unionByName(beats)
 
 
-def with_event_watermark(events: DataFrame, delay: str = "4 hours") -> DataFrame:
-    return events.withWatermark("ts", delay)
+def print_stream(stream: DataFrame, checkpoint: str, rows: int = 20) -> StreamingQuery:
+    """Print the first rows of every micro-batch, to watch a stream while developing; jobs write tables."""
+    options = {"numRows": rows, "truncate": "false", "checkpointLocation": checkpoint}
+    return stream.writeStream.format("console").options(**options).trigger(availableNow=True).start()
