@@ -28,9 +28,9 @@ from driftwatch.llm.tokens import tokenizer_file
 from driftwatch.session import cut_lineage
 
 #: Text whose links are counted together, in bytes: a task holds so much text at once, or one document.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 #: Distinct pieces of text that a task remembers before it starts afresh.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 400_000
 #: Ids of the second tokenizer take this many bits in a link's number.
 _ID_BITS = 32
 
