@@ -2,7 +2,9 @@
 
 from driftwatch.functions.text import (
     STRICT_INTEGER_PATTERN,
+    has_unstable_number,
     is_utf8,
+    json_literals,
     json_objects,
     json_text_objects,
     single_object,
@@ -15,7 +17,9 @@ from driftwatch.functions.text import (
 
 __all__ = [
     "STRICT_INTEGER_PATTERN",
+    "has_unstable_number",
     "is_utf8",
+    "json_literals",
     "json_objects",
     "json_text_objects",
     "single_object",

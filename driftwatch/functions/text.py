@@ -57,17 +57,30 @@ _STRICT_JSON = {
 }
 
 
+# Field of the closing element that :func:`_parse_wrapped` adds.
+_END = "_end"
+
+# Everything before the next JSON number (other characters, and strings as a whole), then that number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# A number that a parser may write back differently: a fraction, an exponent, a negative zero or more than 18 digits.
+_UNSTABLE_NUMBER = r":\s*(?:-?[0-9]+[.eE]|-0|-?[0-9]{19})"
+
+
+def _end_mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
 def _parse_wrapped(text: Column | str, names: list[str], field_type: T.DataType) -> Column:
-    schema = T.ArrayType(T.StructType([T.StructField(n, field_type) for n in names]))
-    return F.from_json(F.concat(F.lit("["), _col(text), F.lit(",{}]")), schema, _STRICT_JSON)
+    schema = T.ArrayType(T.StructType([T.StructField(n, field_type) for n in [*names, _END]]))
+    closing = F.concat(F.lit(f',{{"{_END}":"'), _end_mark(_col(text)), F.lit('"}]'))
+    return F.from_json(F.concat(F.lit("["), _col(text), closing), schema, _STRICT_JSON)
 
 
 def json_objects(text: Column | str, names: list[str]) -> Column:
-    """Parse ``[text,{}]`` as an array of JSON objects with the named fields as variants.
+    """Parse ``text`` as JSON objects with the named fields as variants, followed by a closing element.
 
-    Bare scalars, arrays and broken text fail to parse. Several objects give
-    more than two elements, and text that closes the array early loses the
-    empty object at its end; :func:`single_object` keeps the one-object case. A field absent from the object is a SQL null and a JSON null is a
+    Bare scalars, arrays and broken text fail to parse. :func:`single_object` takes the object where there
+    is exactly one. A field absent from the object is a SQL null and a JSON null is a
     variant null. Project this column once and read it twice, rather than
     calling it twice, so each record is parsed once.
     """
@@ -77,15 +90,35 @@ def json_objects(text: Column | str, names: list[str]) -> Column:
 def json_text_objects(text: Column | str, names: list[str]) -> Column:
     """Like :func:`json_objects` but every field read as text.
 
-    A JSON string gives its contents, a number its literal text, an object
-    or array its compact JSON, null or absent gives null.
+    A JSON string gives its contents, an object or array its compact JSON, null or absent gives null.
+    Numbers are as the parser writes them; :func:`json_literals` has them as they stand in the text.
     """
     return _parse_wrapped(text, names, T.StringType())
 
 
-def single_object(objects: Column) -> Column:
-    """The object before the closing empty one, or null unless there are exactly those two."""
-    return F.when(F.size(objects) == 2, F.get(objects, 0))
+def single_object(objects: Column, text: Column | str) -> Column:
+    """The one object that ``text`` consists of, else null.
+
+    The closing element holds a hash of the text. A text that closes the array early, whatever follows, loses that
+    element and can't hold its own hash in its place.
+    """
+    whole = (F.size(objects) == 2) & (F.get(objects, 1)[_END].cast("string") == _end_mark(_col(text)))
+    return F.when(whole, F.get(objects, 0))
+
+
+def has_unstable_number(text: Column | str) -> Column:
+    """True where a field may hold a number whose literal text a parser does not keep, such as 1.50 or 1e2."""
+    return _col(text).rlike(_UNSTABLE_NUMBER)
+
+
+def json_literals(text: Column | str, names: list[str]) -> Column:
+    """The named fields of a JSON object as text, numbers exactly as they are written there.
+
+    Every number is put in quotes before parsing, also those inside objects and arrays. It costs a second parse, so
+    guard it with :func:`has_unstable_number`.
+    """
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    return F.from_json(F.regexp_replace(_col(text), _NEXT_NUMBER, '$1"$2"'), schema, _STRICT_JSON)
 
 
 def variant_kind(v: Column) -> Column:

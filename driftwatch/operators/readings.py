@@ -21,10 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.functions.text import (
+    has_unstable_number,
     is_utf8,
+    json_literals,
     json_objects,
-    single_object,
     json_text_objects,
+    single_object,
     utf8_text,
     variant_kind,
     variant_scalar_text,
@@ -58,7 +60,7 @@ def with_parsed_reading(df: DataFrame, text: Column, prefix: str = "_p") -> Data
     """
     obj = f"{prefix}_obj"
     staged = df.withColumn(f"{prefix}_arr", json_objects(text, READING_FIELDS))
-    staged = staged.withColumn(obj, single_object(F.col(f"{prefix}_arr"))).drop(f"{prefix}_arr")
+    staged = staged.withColumn(obj, single_object(F.col(f"{prefix}_arr"), text)).drop(f"{prefix}_arr")
     kind = {f: f"{prefix}_k_{f}" for f in READING_FIELDS}
     staged = staged.select("*", *[variant_kind(F.col(obj)[f]).alias(kind[f]) for f in READING_FIELDS])
 
@@ -68,8 +70,12 @@ def with_parsed_reading(df: DataFrame, text: Column, prefix: str = "_p") -> Data
     def absent(f: str) -> Column:
         return F.col(kind[f]).isNull() | (F.col(kind[f]) == "null")
 
-    device_type = variant_scalar_text(field("deviceType"), F.col(kind["deviceType"]))
-    device_id = variant_scalar_text(field("deviceID"), F.col(kind["deviceID"]))
+    def exact_text(f: str) -> Column:
+        # Numbers such as 1.50 are read again from the text, as a variant does not keep how they are written.
+        number = F.col(kind[f]).isin("integer", "number") & has_unstable_number(text)
+        return F.when(number, json_literals(text, READING_FIELDS)[f]).otherwise(variant_scalar_text(field(f), F.col(kind[f])))
+
+    device_type, device_id = exact_text("deviceType"), exact_text("deviceID")
     temp = variant_strict_int(field("temp"), F.col(kind["temp"]), 32)
     ms = variant_strict_int(field("timestamp"), F.col(kind["timestamp"]), 64)
     staged = staged.select(
@@ -215,13 +221,18 @@ def json_envelope(records: DataFrame) -> DataFrame:
     """
     recs = records_of(records, READINGS_TOPIC)
     utf8 = is_utf8("value")
-    parsed_array = json_text_objects(F.when(utf8, F.col("value").cast("string")), READING_FIELDS)
-    staged = recs.select("partition", "offset", "key", parsed_array.alias("_arr"))
-    staged = staged.select("partition", "offset", "key", single_object(F.col("_arr")).alias("_obj"))
+    text = F.when(utf8, F.col("value").cast("string"))
+    staged = recs.select("partition", "offset", "key", text.alias("_text"))
+    staged = staged.withColumn("_arr", json_text_objects("_text", READING_FIELDS))
+    staged = staged.withColumn("_obj", single_object(F.col("_arr"), "_text"))
+    literals = F.when(F.col("_obj").isNotNull() & has_unstable_number("_text"), json_literals("_text", READING_FIELDS))
+    staged = staged.select("partition", "offset", "key", "_obj", literals.alias("_literals"))
     parsed = F.coalesce(F.col("_obj").isNotNull(), F.lit(False))
 
     def field(f: str) -> Column:
-        return F.when(parsed, F.col("_obj")[f])
+        # Objects and arrays keep their numbers without quotes.
+        plain = F.col("_obj")[f]
+        return F.when(parsed, F.when(plain.rlike(r"\A[\[{]"), plain).otherwise(F.coalesce(F.col("_literals")[f], plain)))
 
     envelope = staged.select(
         "partition",

@@ -75,7 +75,7 @@ def record_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_trace(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """A reproducible 1% Bernoulli sample of the record trace."""
-    return topic.sample_trace(record_trace(spark, data_dir), fraction, seed)
+    return topic.record_trace(topic.sample_stored(topic.read_records(spark, data_dir), fraction, seed))
 
 
 def event_time_choice(spark: SparkSession, data_dir: str, clock: str = "event") -> DataFrame:

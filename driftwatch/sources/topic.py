@@ -136,6 +136,17 @@ def sample_trace(trace: DataFrame, fraction: float = 0.01, seed: int = 17) -> Da
     return trace.withColumn("_copy", copy).where(draw < fraction * (1 << 30)).drop("_copy")
 
 
+def sample_stored(records: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Bernoulli sample of a table read from Parquet files, drawn while it is scanned.
+
+    Each row draws by its file and its place there, so repeats of a record draw apart and nothing is shuffled. The sample
+    is the same whatever the split sizes; once the table is rewritten into other files, it is another one.
+    """
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    draw = F.pmod(F.xxhash64(*place, F.lit(seed)), F.lit(1 << 30))
+    return records.where(draw < fraction * (1 << 30))
+
+
 def offset_gaps(records: DataFrame) -> DataFrame:
     """Holes in each partition's offset sequence.
 

@@ -30,6 +30,10 @@ READING_CASES = [
     (b"{'deviceType':'A','temp':11,'deviceID':'1','timestamp':1}", "malformed", None),
     (b'{"deviceType":"A","temp":11,"deviceID":"1","timestamp":1} trailing', "malformed", None),
     (b'{"deviceType":"A","temp":11,"deviceID":"1","timestamp":1}{"a":1}', "malformed", None),
+    (b'{"deviceType":"A","temp":11,"deviceID":"1","timestamp":1},{}]', "malformed", None),
+    (b'{"deviceType":"A","temp":11,"deviceID":"1","timestamp":1},{}] junk', "malformed", None),
+    (b'{"deviceType":"A","temp":11,"deviceID":"1","timestamp":1},{"_end":"1"}] {}', "malformed", None),
+    (b' {"deviceType":"A","temp":11,"deviceID":"1","timestamp":1772452800000,"_end":[2]}\n', None, 11),
     (b'{"deviceType":"\xff","temp":11,"deviceID":"1","timestamp":1}', "malformed", None),
     (b'{"deviceType":"A","temp":NaN,"deviceID":"1","timestamp":1}', "malformed", None),
     (b"", "malformed", None),
@@ -61,6 +65,27 @@ def test_text_is_kept_exactly(spark):
     assert got == [(0, " A", "01"), (1, "Ａ", "1\x00"), (2, "a", "100007")]
 
 
+NUMBER_IDS = ["1.50", "1e2", "-0", "-0.0", "123456789012345678901234567890123456789012", "1E+2", "7"]
+
+
+def test_numbers_keep_their_literal_text(spark):
+    # Made-up payloads; nested fields and strings of the same look come first to mislead a search by name.
+    payloads = [
+        f'{{"x":{{"deviceID":2.50}},"n":"\\"deviceID\\":3.50, -1","deviceType":{n},"temp":1,"deviceID": {n},"timestamp":5}}'.encode()
+        for n in NUMBER_IDS
+    ]
+    table = records(spark, [("device-readings", 0, i, 0, v) for i, v in enumerate(payloads)])
+    for rows in (readings.valid_readings(table), readings.json_envelope(table)):
+        assert [(r.device_type, r.device_id) for r in sorted(rows.collect(), key=lambda r: r.offset)] == [(n, n) for n in NUMBER_IDS]
+
+
+def test_long_texts_with_unstable_numbers(spark):
+    note = '\\"1.5 ' * 50_000
+    payload = f'{{"note":"{note}","deviceType":"A","temp":{{"c":1}},"deviceID":1.50,"timestamp":5}}'.encode()
+    row = readings.json_envelope(records(spark, [("device-readings", 0, 0, 0, payload)])).first()
+    assert (row.device_id, row.temp, row.event_ms, row.device_type) == ("1.50", '{"c":1}', "5", "A")
+
+
 def test_landing_repeats_collapse_and_retries_stay(spark):
     payload = b'{"deviceType":"A","temp":5,"deviceID":"1","timestamp":1772452800000}'
     rows = [

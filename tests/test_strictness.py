@@ -25,3 +25,15 @@ def test_trace_sample_ignores_partitioning(spark):
     trace = topic.record_trace(records(spark, rows + rows[:50]))
     one, many = (sorted(topic.sample_trace(trace.repartition(n), 0.1).collect()) for n in (1, 7))
     assert one == many and 200 < len(one) < 420
+
+
+def test_stored_sample_draws_repeats_apart_and_shuffles_nothing(spark, scratch):
+    rows = [("device-readings", 0, i // 2, 0, b"x") for i in range(6000)]
+    records(spark, rows).repartition(3).write.parquet(f"{scratch}/topic_records.parquet")
+    sample = topic.sample_stored(topic.read_records(spark, scratch), 0.1)
+    offsets = [r["offset"] for r in sample.collect()]
+    assert 480 < len(offsets) < 720
+    assert sorted(offsets) == sorted(r["offset"] for r in sample.collect())
+    # Of 3,000 repeated records, about 30 are drawn twice; drawn together, all of them would be.
+    assert 5 < len(offsets) - len(set(offsets)) < 70
+    assert "Exchange" not in sample._jdf.queryExecution().executedPlan().toString()
