@@ -121,6 +121,40 @@ def json_literals(text: Column | str, names: list[str]) -> Column:
     return F.from_json(F.regexp_replace(_col(text), _NEXT_NUMBER, '$1"$2"'), schema, _STRICT_JSON)
 
 
+# A JSON string: what stands between its quotes.
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
+
+def json_field_types(text: Column | str) -> Column:
+    """Every field of a JSON object as (field, json_type), each pair once; null unless the text is one object.
+
+    Types are 'string', 'number', 'boolean', 'null', 'object' and 'array'. Only the top level counts. Before parsing, each
+    string gets a leading ``s``, so that the first character of a value tells its type: no value has to be understood.
+    """
+    text = _col(text)
+    marked = F.regexp_replace(text, _JSON_STRING, '"s$1"')
+    closing = F.concat(F.lit(',{"'), _end_mark(text), F.lit('":0}]'))
+    objects = F.from_json(F.concat(F.lit("["), marked, closing), "array<map<string,string>>", _STRICT_JSON)
+    whole = (F.size(objects) == 2) & F.array_contains(F.map_keys(F.get(objects, 1)), _end_mark(text))
+
+    def type_of(value: Column) -> Column:
+        first = F.substring(value, 1, 1)
+        return (
+            F.when(value.isNull(), "null")
+            .when(first == "s", "string")
+            .when(first == "{", "object")
+            .when(first == "[", "array")
+            .when(first.isin("t", "f"), "boolean")
+            .otherwise("number")
+        )
+
+    fields = F.transform(
+        F.map_entries(F.get(objects, 0)),
+        lambda e: F.struct(F.substring(e["key"], 2, 1 << 30).alias("field"), type_of(e["value"]).alias("json_type")),
+    )
+    return F.when(whole, F.array_distinct(fields))
+
+
 def variant_kind(v: Column) -> Column:
     """The JSON kind of a variant: 'null', 'string', 'integer', 'number', 'boolean', 'object', 'array'.
 

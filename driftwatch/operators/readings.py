@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from driftwatch.functions.text import (
     has_unstable_number,
     is_utf8,
+    json_field_types,
     json_literals,
     json_objects,
     json_text_objects,
@@ -247,6 +248,18 @@ def json_envelope(records: DataFrame) -> DataFrame:
     return fence(envelope).distinct()
 
 
+def field_inventory(records: DataFrame) -> DataFrame:
+    """Every field that payloads of the readings topic carry, by JSON type, with how many records hold it and when.
+
+    Payloads need not be valid readings, only JSON objects. They are reduced to their fields before anything is shuffled.
+    """
+    text = F.when(is_utf8("value"), F.col("value").cast("string"))
+    shapes = records_of(records, READINGS_TOPIC).select("partition", "offset", F.col("timestamp").alias("log_ts"), json_field_types(text).alias("_fields"))
+    once = fence(shapes).where(F.col("_fields").isNotNull()).distinct()
+    return once.select("log_ts", F.inline("_fields")).groupBy("field", "json_type").agg(
+        F.count("*").alias("records"), F.min("log_ts").alias("first_log_ts"), F.max("log_ts").alias("last_log_ts"))
+
+
 # --- per-reading checks ------------------------------------------------------------
 
 

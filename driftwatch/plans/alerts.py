@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwatch.operators import patterns, routing, rules, spells
+from driftwatch.operators import incidents, patterns, routing, rules, spells, timeline
 from driftwatch.operators.patterns import Rule
-from driftwatch.operators.readings import without_clock_faults
+from driftwatch.operators.readings import decoded_readings, without_clock_faults
 from driftwatch.plans.ingest import load_distinct_readings, load_valid_readings
-from driftwatch.session import cut_lineage, hour_start
+from driftwatch.session import cut_lineage, hour_start, scratch_path
+from driftwatch.sources.sinks import write_table
+from driftwatch.sources.topic import read_records
 
 # Reference SQL (DuckDB) for rule validation: the first failing check names the reason.
 RULE_CHECK_SQL = """
@@ -164,6 +166,22 @@ def cold_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return spells.spells(without_clock_faults(load_distinct_readings(spark, data_dir)), routing.is_cold(COLD_BELOW))
 
 
+def alert_incidents(spark: SparkSession, data_dir: str, quiet_ms: int = 600_000, out: str | None = None) -> DataFrame:
+    """Each rule's alerts joined into incidents: one row per cold episode rather than per match.
+
+    The incidents are stored in the table ``out``, in place of those of an earlier run.
+    """
+    found = incidents.incidents(rule_table_alerts(spark, data_dir), quiet_ms)
+    return write_table(found, out or scratch_path(spark, "incidents"))
+
+
+def fleet_cold_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many devices are cold at once, at every change: a site-wide failure shows as a jump, a faulty device does not."""
+    readings = without_clock_faults(decoded_readings(read_records(spark, data_dir)))
+    found = timeline.state_timeline(readings, routing.is_cold(COLD_BELOW))
+    return found.select("ts", F.col("entered").alias("went_cold"), F.col("left").alias("went_warm"), F.col("inside").alias("cold_devices"))
+
+
 def match_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per matched reading of each rule match, in match order."""
     matches = _rule_matches(spark, data_dir)

@@ -58,6 +58,11 @@ def json_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.json_envelope(topic.read_records(spark, data_dir))
 
 
+def payload_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of reading payloads by JSON type, with count and first and last sighting: new firmware shows as a new row."""
+    return readings.field_inventory(topic.read_records(spark, data_dir))
+
+
 def number_messages_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number topic as text, each record parsed strictly as a 32-bit integer or rejected."""
     return numbers.decode_numbers(topic.read_records(spark, data_dir))

@@ -35,6 +35,7 @@ def write_to_kafka(messages: DataFrame, servers: str, topic_name: str | None = N
     writer.save()
 
 
-def write_table(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Write a result table as Parquet."""
+def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+    """Store a result as a Parquet table, in place of what an earlier run left there, and return the stored table."""
     df.write.mode(mode).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
