@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwatch.operators import incidents, patterns, routing, rules, spells, timeline
+from driftwatch.operators import forecast, incidents, patterns, routing, rules, spells, timeline
 from driftwatch.operators.patterns import Rule
 from driftwatch.operators.readings import decoded_readings, without_clock_faults
 from driftwatch.plans.ingest import load_distinct_readings, load_valid_readings
@@ -182,6 +184,13 @@ def fleet_cold_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("ts", F.col("entered").alias("went_cold"), F.col("left").alias("went_warm"), F.col("inside").alias("cold_devices"))
 
 
+def device_temp_forecast(
+    spark: SparkSession, data_dir: str, start: dt.datetime = dt.datetime(2026, 3, 2, 18, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """Every device's temperature forecast ten minutes ahead, to warn before it turns cold, beside what was then measured."""
+    return forecast.temperature_forecast(without_clock_faults(load_distinct_readings(spark, data_dir)), start)
+
+
 def match_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per matched reading of each rule match, in match order."""
     matches = _rule_matches(spark, data_dir)
