@@ -67,7 +67,8 @@ class Arrivals:
         before = self._mark(spark, batch_id)
         write_part(own.where(F.unix_millis("ts") < before).drop("hour"), self.folder, "late", batch_id)
         write_part(own.agg(F.unix_millis(F.max("ts")).alias("seen_ms")), self.folder, "marks", batch_id)
-        return distinct_readings(self._between(spark, before, self._mark(spark, batch_id + 1), batch_id))
+        released = self._between(spark, before, self._mark(spark, batch_id + 1), batch_id)
+        return distinct_readings(released, released.count())
 
     def next_batch(self, spark: SparkSession, before: int | None = None) -> int:
         """One more than the number of the last micro-batch (of those before ``before``)."""
@@ -77,7 +78,8 @@ class Arrivals:
 
     def waiting(self, spark: SparkSession) -> DataFrame:
         """Distinct readings not released yet: what is left once the input has ended."""
-        return distinct_readings(self._between(spark, self._mark(spark), None, None))
+        left = self._between(spark, self._mark(spark), None, None)
+        return distinct_readings(left, left.count())
 
     def late(self, spark: SparkSession) -> DataFrame:
         return read_parts(spark, self.folder, "late", READING_SCHEMA)
