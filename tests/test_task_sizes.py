@@ -15,7 +15,7 @@ def _landed(spark, folder, n=400):
     records(spark, rows).write.parquet(f"{folder}/topic_records.parquet")
 
 
-@pytest.mark.parametrize("job", [routing.side_output_tags, routing.split_routes])
+@pytest.mark.parametrize("job", [routing.side_output_tags, routing.split_routes, routing.type_a_readings])
 def test_more_rows_get_more_tasks(spark, scratch, monkeypatch, job):
     monkeypatch.setattr(session, "TASK_ROWS", 20)
     _landed(spark, scratch)
