@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from driftwatch.operators.ordered import with_running
 from driftwatch.operators.routing import is_cold
-from driftwatch.session import MICROS_PER_HOUR, epoch_us
+from driftwatch.session import MICROS_PER_HOUR, deal_out, epoch_us
 
 DEVICE = ["device_type", "device_id"]
 WINDOW_KEY = [*DEVICE, "window_start", "window_end"]
@@ -29,10 +29,17 @@ def windowed(
     aggs: list[Column],
     keys: list[str] | None = None,
     time_col: str = "ts",
+    rows: int | None = None,
 ) -> DataFrame:
-    """Group rows by tumbling window of ``width`` on ``time_col`` (plus ``keys``) and aggregate."""
+    """Group rows by tumbling window of ``width`` on ``time_col`` (plus ``keys``) and aggregate.
+
+    Where there may be nearly as many groups as rows, give about how many ``rows`` there are, which bounds the memory of a task.
+    """
     keys = keys or []
-    grouped = df.groupBy(*keys, F.window(time_col, width).alias("_w")).agg(*aggs)
+    window = F.window(time_col, width).alias("_w")
+    if rows is not None:
+        df, window = deal_out(df.select("*", window), rows, *keys, "_w"), F.col("_w")
+    grouped = df.groupBy(*keys, window).agg(*aggs)
     names = [c for c in grouped.columns if c not in keys and c != "_w"]
     return grouped.select(
         *keys,
@@ -67,26 +74,25 @@ def counter_literal(windows: DataFrame) -> DataFrame:
     return totals.select("window_start", "window_end", output.alias("output"))
 
 
-def fleet_window_counts(readings: DataFrame, width: str = "15 seconds", below: int = 21) -> DataFrame:
-    """Readings, cold readings and distinct devices per tumbling window."""
-    return windowed(
-        readings,
-        width,
-        [
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(is_cold(below)).alias("cold"),
-            F.count_distinct(F.col("device_type"), F.col("device_id")).alias("devices"),
-        ],
+def fleet_window_counts(readings: DataFrame, width: str = "15 seconds", below: int = 21, rows: int | None = None) -> DataFrame:
+    """Readings, cold readings and distinct devices per tumbling window.
+
+    Readings are counted per device first, so each device is one row of its window.
+    """
+    known = F.col("device_type").isNotNull() & F.col("device_id").isNotNull()
+    return device_window_counts(readings, width, below, rows).groupBy("window_start", "window_end").agg(
+        F.sum("n").alias("n"), F.sum("cold").alias("cold"), F.count_if(known).alias("devices")
     )
 
 
-def device_window_counts(readings: DataFrame, width: str = "15 seconds", below: int = 21) -> DataFrame:
+def device_window_counts(readings: DataFrame, width: str = "15 seconds", below: int = 21, rows: int | None = None) -> DataFrame:
     """Readings and cold readings per device and tumbling window."""
     return windowed(
         readings,
         width,
         [F.count(F.lit(1)).alias("n"), F.count_if(is_cold(below)).alias("cold")],
         keys=DEVICE,
+        rows=rows,
     )
 
 
@@ -106,7 +112,7 @@ def type_temp_stats(readings: DataFrame, width: str = "1 minute") -> DataFrame:
     return stats.select("window_start", "window_end", "device_type", "n", "min_temp", "max_temp", "avg_temp")
 
 
-def published_and_corrected(readings: DataFrame, late: DataFrame, width: str = "15 seconds", below: int = 21) -> DataFrame:
+def published_and_corrected(readings: DataFrame, late: DataFrame, width: str = "15 seconds", below: int = 21, rows: int | None = None) -> DataFrame:
     """Window counts per device without and with late readings, and whether the window has any (``late``).
 
     ``late`` holds the log records (topic, partition, offset) that came too late. A reading sent more than once is late
@@ -114,12 +120,12 @@ def published_and_corrected(readings: DataFrame, late: DataFrame, width: str = "
     """
     record = ["topic", "partition", "offset"]
     flagged = readings.join(late.select(*record).distinct().withColumn("_late", F.lit(True)), record, "left")
-    once = flagged.groupBy(*DEVICE, "ts", "temp").agg(F.bool_and(F.coalesce("_late", F.lit(False))).alias("_late"))
+    once = deal_out(flagged, rows, *DEVICE, "ts", "temp").groupBy(*DEVICE, "ts", "temp").agg(F.bool_and(F.coalesce("_late", F.lit(False))).alias("_late"))
     on_time, cold = ~F.col("_late"), is_cold(below)
     return windowed(once, width, [
         F.count_if(on_time).alias("n_published"), F.count_if(on_time & cold).alias("cold_published"),
         F.count("*").alias("n"), F.count_if(cold).alias("cold"), F.bool_or("_late").alias("late"),
-    ], keys=DEVICE)
+    ], keys=DEVICE, rows=rows)
 
 
 def merge_windows(stored: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftwatch import session
-from driftwatch.plans import routing
+from driftwatch.plans import routing, windows
 from tests.helpers import BASE, records
 
 
@@ -15,7 +15,7 @@ def _landed(spark, folder, n=400):
     records(spark, rows).write.parquet(f"{folder}/topic_records.parquet")
 
 
-@pytest.mark.parametrize("job", [routing.side_output_tags, routing.split_routes, routing.type_a_readings])
+@pytest.mark.parametrize("job", [routing.side_output_tags, routing.split_routes, routing.type_a_readings, windows.device_window_counts])
 def test_more_rows_get_more_tasks(spark, scratch, monkeypatch, job):
     monkeypatch.setattr(session, "TASK_ROWS", 20)
     _landed(spark, scratch)
