@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftwatch import session
+from driftwatch.operators import windows as windows_of
 from driftwatch.plans import routing, windows
-from tests.helpers import BASE, records
+from tests.helpers import BASE, readings, records, seconds
 
 
 def _landed(spark, folder, n=400):
@@ -22,3 +23,11 @@ def test_more_rows_get_more_tasks(spark, scratch, monkeypatch, job):
     found = job(spark, scratch).select("*", F.spark_partition_id().alias("task"))
     sizes = [r["count"] for r in found.groupBy("task").count().collect()]
     assert sum(sizes) == 400 and len(sizes) > 12 and max(sizes) < 80
+
+
+def test_fleet_windows_count_by_device_first(spark):
+    rows = [(0, i, i % 20, i % 40, "A", str(i % 6)) for i in range(240)]
+    found = windows_of.fleet_window_counts(readings(spark, rows), rows=240)
+    want = {s: [r for r in rows if r[2] // 15 * 15 == s] for s in (0, 15)}
+    assert {seconds(r.window_start): (r.n, r.cold, r.devices) for r in found.collect()} == {
+        s: (len(x), sum(r[3] < 21 for r in x), len({r[5] for r in x})) for s, x in want.items()}
