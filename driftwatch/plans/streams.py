@@ -264,8 +264,8 @@ def late_rows_table_stream(spark: SparkSession, data_dir: str, delay_ms: int = 6
 def late_window_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows whose published counts miss late readings, with both counts; the stored window table is corrected."""
     late = _hourly_lateness(spark, data_dir, 600_000).late(spark)
-    readings = usable_readings(read_records(spark, data_dir))
-    counts = cut_lineage(windows.published_and_corrected(readings, late))
+    records = read_records(spark, data_dir)
+    counts = cut_lineage(windows.published_and_corrected(usable_readings(records), late, rows=records.count()))
     changed = counts.where("late").drop("late")
     folder = scratch_path(spark, "window-table")
     published = counts.where("n_published > 0").select(*windows.WINDOW_KEY, F.col("n_published").alias("n"), F.col("cold_published").alias("cold"))
