@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftwatch import session
+from driftwatch.functions import text
 from driftwatch.operators import windows as windows_of
 from driftwatch.plans import routing, windows
 from tests.helpers import BASE, readings, records, seconds
@@ -31,3 +32,11 @@ def test_fleet_windows_count_by_device_first(spark):
     want = {s: [r for r in rows if r[2] // 15 * 15 == s] for s in (0, 15)}
     assert {seconds(r.window_start): (r.n, r.cold, r.devices) for r in found.collect()} == {
         s: (len(x), sum(r[3] < 21 for r in x), len({r[5] for r in x})) for s, x in want.items()}
+
+
+def test_flat_payloads_skip_the_full_parse(spark):
+    names = ["a", "b"]
+    texts = ['{"a":"x","b":12}', '{"a":true,"b":1.50}', '{"a":{"a":1},"b":2}', '{"a":"x","b":2} {}', '{"a":"\\u0041","b":2}', "{'a':1}", "7"]
+    found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, t STRING").select("i", text.flat_object_texts("t", names).alias("o"))
+    plain = found.select("i", *[text.is_plain_text(F.col("o")[n]).alias(n) for n in names]).orderBy("i").collect()
+    assert [(r.a, r.b) for r in plain] == [(True, True)] + [(False, False)] * 6
