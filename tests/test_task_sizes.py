@@ -40,3 +40,9 @@ def test_flat_payloads_skip_the_full_parse(spark):
     found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, t STRING").select("i", text.flat_object_texts("t", names).alias("o"))
     plain = found.select("i", *[text.is_plain_text(F.col("o")[n]).alias(n) for n in names]).orderBy("i").collect()
     assert [(r.a, r.b) for r in plain] == [(True, True)] + [(False, False)] * 6
+
+
+def test_payloads_of_one_format_share_a_shape(spark):
+    texts = ['{"a:1,": "x:5,", "b":12}', '{"a:1,": "", "b":-7}', '{"a":007,"b":1}', '{"a":1.5,"b":1}', '{"a":"\\"","b":1}']
+    found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, t STRING").select("i", text.json_shape("t").alias("s"))
+    assert [r.s for r in found.orderBy("i").collect()] == ['{"a:1,": "0", "b":0}'] * 2 + texts[2:]
