@@ -8,6 +8,7 @@ from driftwatch.operators import routing
 from driftwatch.operators.readings import READING_COLUMNS
 from driftwatch.plans.ingest import load_distinct_readings
 from driftwatch.session import scratch_path
+from driftwatch.sources.topic import read_records
 
 VIEW = routing.READING_VIEW
 
@@ -51,7 +52,7 @@ def route_partitioned_store(spark: SparkSession, data_dir: str, folder: str | No
     """
     target = folder or scratch_path(spark, "routes")
     typed = routing.of_type(load_distinct_readings(spark, data_dir)).select(*READING_COLUMNS)
-    routing.write_by_route(typed, target)
+    routing.write_by_route(typed, target, rows=read_records(spark, data_dir).count())
     schema = (
         "topic STRING, partition INT, offset BIGINT, log_ts TIMESTAMP, ts TIMESTAMP, "
         "device_type STRING, device_id STRING, temp INT"

@@ -13,7 +13,7 @@ from tests.helpers import BASE, readings, records, seconds
 def _landed(spark, folder, n=400):
     ms = int(BASE.timestamp() * 1000)
     payload = b'{"deviceType":"A","temp":%d,"deviceID":"%d","timestamp":%d}'
-    rows = [("device-readings", 0, i, i, payload % (i % 50, i % 7, ms + 1000 * i)) for i in range(n)]
+    rows = [("device-readings", 0, i, i, payload % (i % 50, i % 7, ms + 15_000 * i)) for i in range(n)]
     records(spark, rows).write.parquet(f"{folder}/topic_records.parquet")
 
 
