@@ -62,11 +62,10 @@ def _byte_alphabet() -> dict[str, int]:
 class Tokens:
     """The tokens of a tokenizer over many words: ids, the word of each, where it ends, and which words they don't spell."""
 
-    def __init__(self, ids: list[list[int]], cuts: np.ndarray, vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray):
+    def __init__(self, ids: list[list[int]], vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray):
         """``data`` holds the words' bytes, word k from ``starts[k]`` to ``starts[k + 1]``.
 
-        ``cuts`` are the ends that the tokenizer reports, on whole characters. Where tokens are parts of a character,
-        such a cut is not yet right; it is moved to where the token's own bytes end.
+        A token ends where its own bytes do, also within a character.
         """
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         self.ids = np.fromiter(itertools.chain.from_iterable(ids), np.int64, lengths.sum())
@@ -74,8 +73,7 @@ class Tokens:
         size = vocabulary.lengths[self.ids]
         before = np.concatenate([[0], np.cumsum(size)])
         first = np.cumsum(lengths) - lengths  # token of each word
-        spelled = before[1:] + (starts[:-1] - before[first])[self.word]
-        self.ends = np.where(cuts == spelled, cuts, spelled)
+        self.ends = before[1:] + (starts[:-1] - before[first])[self.word]
         self.wrong = before[first + lengths] - before[first] != np.diff(starts)
         fits = ~self.wrong[self.word]
         own = vocabulary.data[runs(vocabulary.starts[self.ids[fits]], size[fits])]
@@ -129,19 +127,12 @@ class Aligner:
         """Encode and align new words, all at once."""
         data = np.frombuffer("".join(words).encode(), np.uint8)
         characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-        first_character = np.concatenate([[0], np.cumsum([len(w) for w in words])])
-        starts = characters[first_character]
+        starts = characters[np.concatenate([[0], np.cumsum([len(w) for w in words])])]
 
-        first = self._a.encode_batch(words, add_special_tokens=False)
-        # The second tokenizer adds the space that a word begins with, so its spans lie one further on.
-        second = self._b.encode([w[1:] for w in words], return_type="offset_mapping", num_threads=1)
-
-        def cuts(spans: list[list[tuple[int, int]]], shift: int) -> np.ndarray:
-            ends = np.array([end for own in spans for _, end in own], np.int64)
-            return characters[ends + shift + np.repeat(first_character[:-1], [len(own) for own in spans])]
-
-        a = Tokens([e.ids for e in first], cuts([e.offsets for e in first], 0), self._a_bytes, data, starts)
-        b = Tokens([e["ids"] for e in second], cuts([e["offsets"] for e in second], 1), self._b_bytes, data, starts)
+        # Neither tokenizer is asked for spans, which cost more than the ids: the bytes of the tokens tell where they end.
+        a = Tokens([e.ids for e in self._a.encode_batch_fast(words, add_special_tokens=False)], self._a_bytes, data, starts)
+        # The second tokenizer adds the space that a word begins with.
+        b = Tokens(self._b.encode([w[1:] for w in words], num_threads=1), self._b_bytes, data, starts)
         sound = ~(a.wrong | b.wrong)
         a.only(sound)
         b.only(sound)

@@ -5,11 +5,12 @@ import itertools
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from driftwatch.llm.alignment import alignment_summary, token_groups
+from driftwatch.llm.alignment import Tokens, Vocabulary, alignment_summary, token_groups
 from driftwatch.llm.tokens import tokenizer_file
 
 BYTE_LEVEL, PIECES = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
@@ -99,3 +100,10 @@ def test_rows_without_or_with_the_same_id_stay_apart(spark):
     docs = spark.createDataFrame([(1, "one two"), (1, "one two"), (None, "one")], "doc_id long, text string")
     rows = alignment_summary(docs, BYTE_LEVEL, PIECES).collect()
     assert sorted((r["doc_id"] or 0, r["n_links"], r["count_sum"]) for r in rows) == [(0, 1, 3), (1, 2, 5), (1, 2, 5)]
+
+
+def test_token_ends_need_no_spans():
+    vocabulary = Vocabulary([b" ", b"\xc3", b"\xa9", b"ab"])
+    data, starts = np.frombuffer(" é ab ab".encode(), np.uint8), np.array([0, 3, 6, 9])
+    found = Tokens([[0, 1, 2], [0, 3], [0, 1, 2]], vocabulary, data, starts)
+    assert found.ends.tolist() == [1, 2, 3, 4, 6, 7, 8, 9] and found.wrong.tolist() == [False, False, True]
