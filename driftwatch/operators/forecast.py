@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.operators.ordered import null_safe_join, with_running_by_time
-from driftwatch.session import MICROS_PER_SECOND, cut_lineage, epoch_us
+from driftwatch.session import MICROS_PER_HOUR, MICROS_PER_SECOND, cut_lineage, deal_out, epoch_us
 
 DEVICE = ["device_type", "device_id"]
 PLACE = ["partition", "offset"]
@@ -26,24 +26,29 @@ def with_last_before(readings: DataFrame, horizon_us: int) -> DataFrame:
     """Add ``last_temp``: the temperature of the device's last reading at least ``horizon_us`` before the row, or null.
 
     Readings and the moments asked about form one sequence per device, over which the latest reading so far is a running maximum.
+    It is summed up by hour, as a device has few readings a minute.
     """
     at = epoch_us("ts")
     reading = F.struct("ts", *PLACE, "temp")
-    known = readings.select(*DEVICE, F.col("ts").alias("_at"), F.lit(0).alias("_asks"), reading.alias("_row"))
-    asked = readings.select(*DEVICE, F.timestamp_micros(at - horizon_us).alias("_at"), F.lit(1).alias("_asks"), reading.alias("_row"))
-    value = F.when(F.col("_asks") == 0, F.col("_row"))
-    found = with_running_by_time(cut_lineage(known.unionByName(asked)), DEVICE, ["_at", "_asks"], value, "_last", how="max")
-    return found.where("_asks = 1").select(*DEVICE, "_row.*", F.col("_last.temp").alias("last_temp"))
+    # A row of the sequence carries its reading once, either as one that is known or as one that asks.
+    known = readings.select(*DEVICE, F.col("ts").alias("_at"), F.lit(0).alias("_asks"), reading.alias("_known"))
+    asked = readings.select(*DEVICE, F.timestamp_micros(at - horizon_us).alias("_at"), F.lit(1).alias("_asks"), F.struct(*PLACE, "temp").alias("_row"))
+    both = known.unionByName(asked, allowMissingColumns=True)
+    found = with_running_by_time(both, DEVICE, ["_at", "_asks"], "_known", "_last", how="max", width_us=MICROS_PER_HOUR)
+    asked_at = F.timestamp_micros(epoch_us("_at") + horizon_us)
+    return found.where("_asks = 1").select(*DEVICE, asked_at.alias("ts"), "_row.*", F.col("_last.temp").alias("last_temp"))
 
 
 def with_recent_means(rows: DataFrame, readings: DataFrame, horizon_us: int) -> DataFrame:
     """Add the mean temperature over the last whole minutes that ended ``horizon_us`` before the row, for every span.
 
     Readings are first summed up by device and minute, and each minute counts towards those that follow it. A span without
-    readings takes ``last_temp``.
+    readings takes ``last_temp``. Minutes of the same hour lie in one partition, so most of them are added up before they are shuffled.
     """
     minute = F.floor(epoch_us("ts") / MINUTE_US)
-    sums = readings.groupBy(*DEVICE, minute.alias("_m")).agg(F.sum("temp").alias("_s"), F.count("temp").alias("_n"))
+    temps = readings.select(*DEVICE, minute.alias("_m"), F.floor(minute / 60).alias("_hour"), "temp")
+    by_hour = deal_out(temps, readings.count(), *DEVICE, "_hour")
+    sums = by_hour.groupBy(*DEVICE, "_hour", "_m").agg(F.sum("temp").alias("_s"), F.count("temp").alias("_n"))
     later = sums.select(*DEVICE, "_m", "_s", "_n", F.explode(F.sequence(F.lit(1), F.lit(max(SPANS)))).alias("_ago"))
     within = lambda c, n: F.sum(F.when(F.col("_ago") <= n, F.col(c)))
     means = later.groupBy(*DEVICE, (F.col("_m") + F.col("_ago")).alias("_minute")).agg(*[(within("_s", n) / within("_n", n)).alias(f"mean_{n}") for n in SPANS])

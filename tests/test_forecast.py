@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from driftwatch import session
 from driftwatch.operators import forecast
 from driftwatch.plans import alerts
 from tests.helpers import BASE, readings, seconds
@@ -40,6 +41,12 @@ def test_inputs_equal_a_plain_search(spark):
         assert all(a == b or abs(a - b) < 1e-9 for a, b in zip([found[f"mean_{n}"] for n in forecast.SPANS], means))
 
 
+def test_readings_and_moments_are_not_stored_together(spark):
+    table, written = readings(spark, _rows(random.Random(5))), len(session._written)
+    assert forecast.with_last_before(table, HORIZON * 1_000_000).count() == 500
+    assert len(session._written) == written
+
+
 def test_later_readings_change_no_forecast(spark):
     rows = _rows(random.Random(4))
     start = BASE + dt.timedelta(seconds=5000)
