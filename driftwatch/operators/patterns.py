@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftwatch.operators.ordered import null_safe_join, number_rows_by_time
-from driftwatch.session import cut_lineage, ship_by_value
+from driftwatch.session import cut_lineage, deal_out, ship_by_value
 
 # The acceptance scan and the map folds run in Python workers; ship this
 # module's code with the job so executors need no installed copy.
@@ -80,14 +80,15 @@ def numbered_events(
     order: list[str],
     carry: list[str],
     extra: list[str] | None = None,
-) -> DataFrame:
-    """Qualifying events with their per-key position ``_rn`` (1-based) and time ``_t`` in microseconds."""
+) -> tuple[DataFrame, int]:
+    """Qualifying events with their per-key position ``_rn`` (1-based) and time ``_t`` in microseconds, and how many there are."""
     extra = extra or []
     cols = list(dict.fromkeys(keys + order + carry + extra))
     # The qualifying events feed several aggregates and joins below; cut the
     # lineage once so the upstream decode runs once.
     staged = cut_lineage(events.select(*cols)).withColumn(EVENT_TIME, F.unix_micros(F.col(order[0])))
-    return number_rows_by_time(staged, keys, [EVENT_TIME] + order[1:], F.col(EVENT_TIME), "_rn")
+    rows = staged.count()
+    return number_rows_by_time(staged, keys, [EVENT_TIME] + order[1:], F.col(EVENT_TIME), "_rn", rows=rows), rows
 
 
 def candidate_rows(
@@ -112,11 +113,11 @@ def candidate_rows(
     extra = list(extra or [])
     k = max(chunk_rows, max_n)
     staged = events.withColumn("_n", n_col).withColumn("_d", duration_us_col)
-    numbered = numbered_events(staged, keys, order, carry, extra + ["_n", "_d"])
+    numbered, rows = numbered_events(staged, keys, order, carry, extra + ["_n", "_d"])
     numbered = numbered.withColumn("_g", F.floor((F.col("_rn") - 1) / k).cast("bigint"))
     pos = F.pmod(F.col("_rn") - 1, F.lit(k))
     copies = F.when(pos >= k - (max_n - 1), F.array(F.col("_g"), F.col("_g") + 1)).otherwise(F.array(F.col("_g")))
-    spread = numbered.withColumn("_cg", F.explode(copies))
+    spread = deal_out(numbered.withColumn("_cg", F.explode(copies)), rows, *keys, "_cg")
     frame = Window.partitionBy(*keys, "_cg").orderBy("_rn").rowsBetween(-(max_n - 1), 0)
     carried = F.struct(*[F.col(c) for c in carry], F.col(EVENT_TIME))
     window_events = F.collect_list(carried).over(frame)
@@ -130,7 +131,7 @@ def candidate_rows(
     return out.select(*keys, *extra, "_rn", "_g", "_n", "_span_us", "events", F.lit(k).alias("_k"))
 
 
-def _chunk_maps(cands: DataFrame, keys: list[str]) -> DataFrame:
+def _chunk_maps(cands: DataFrame, keys: list[str], rows: int | None = None) -> DataFrame:
     """Per chunk with candidates: the exit state for every entry state 0 .. N-1.
 
     State s means the first s rows of the chunk are still covered by the last
@@ -138,7 +139,8 @@ def _chunk_maps(cands: DataFrame, keys: list[str]) -> DataFrame:
     row ``r0 + s``. Folding candidate j: accept when ``j >= e + N``, then
     ``e = j`` (e is the last accepted end for each entry state).
     """
-    grouped = cands.groupBy(*keys, "_g").agg(
+    dealt = deal_out(cands.select(*keys, "_g", "_rn", "_n", "_k"), rows, *keys, "_g")
+    grouped = dealt.groupBy(*keys, "_g").agg(
         F.array_sort(F.collect_list("_rn")).alias("_js"), F.first("_n").alias("_n"), F.first("_k").alias("_k")
     )
     r0 = F.col("_g") * F.col("_k") + 1
@@ -191,19 +193,28 @@ def _compose(pdf: pd.DataFrame, first_slot: int, last_slot: int) -> list[int]:
     return [int(x) for x in v]
 
 
+def _fold(maps: DataFrame, keys: list[str]) -> DataFrame:
+    """Entry state of every chunk, each key's chunks folded in order in one row: most keys have a single chunk."""
+    start = F.struct(
+        F.lit(-2).cast("bigint").alias("g"), F.lit(0).alias("exit"), F.array().cast("array<struct<_g:bigint,_entry:int>>").alias("found")
+    )
+
+    def step(acc: Column, chunk: Column) -> Column:
+        entry = F.when(chunk["_g"] == acc["g"] + 1, acc["exit"]).otherwise(F.lit(0))
+        found = F.array(F.struct(chunk["_g"].alias("_g"), entry.alias("_entry")))
+        return F.struct(chunk["_g"].alias("g"), chunk["_map"][entry].alias("exit"), F.concat(acc["found"], found).alias("found"))
+
+    chunks = maps.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_g", "_map"))).alias("_chunks"))
+    return chunks.select(*keys, F.inline(F.aggregate("_chunks", start, step, lambda acc: acc["found"])))
+
+
 def _resolve_entries(maps: DataFrame, keys: list[str], fold_group: int = FOLD_GROUP) -> DataFrame:
     """True entry state of every chunk that has candidates, by folding the chunk maps in order per key."""
     key_fields = [f for f in maps.schema.fields if f.name in keys]
     out_schema = _fold_schema(key_fields)
     largest = maps.groupBy(*keys).count().agg(F.max("count")).first()[0] if keys else maps.count()
     if not largest or largest <= fold_group:
-
-        def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-            pdf = pdf.sort_values("_g")
-            return pdf[keys + ["_g"]].assign(_entry=_expand(pdf, None, 0))
-
-        grouping = keys if keys else [F.lit(0)]
-        return maps.groupBy(*grouping).applyInPandas(fold, out_schema)
+        return _fold(maps, keys)
 
     # Too many chunks for one group: compose groups of chunks, resolve the
     # groups recursively, then expand each group from its entry state.
@@ -295,14 +306,16 @@ def accepted_matches(
     staged = events if keys else events.withColumn("_unkeyed", F.lit(0))
     cands = candidate_rows(staged, key_cols, order, carry, n_col, duration_us_col, max_n, chunk_rows, extra)
     cands = cut_lineage(cands)
-    maps = _chunk_maps(cands, key_cols)
+    rows = cands.count()
+    maps = _chunk_maps(cands, key_cols, rows)
     entries = _resolve_entries(maps, key_cols, fold_group)
-    slim = null_safe_join(cands.select(*key_cols, "_g", "_rn", "_n", "_k"), entries, key_cols + ["_g"])
-    ordered = slim.repartition(*key_cols, "_g").sortWithinPartitions(*key_cols, "_g", "_rn")
+    slim = null_safe_join(cands.select(*key_cols, "_g", "_rn", "_n", "_k"), entries, key_cols + ["_g"], rows=rows)
+    ordered = deal_out(slim, rows, *key_cols, "_g").sortWithinPartitions(*key_cols, "_g", "_rn")
     key_fields = [f for f in cands.schema.fields if f.name in key_cols]
     accepted_schema = T.StructType(key_fields + [T.StructField("_rn", T.LongType())])
     accepted = ordered.mapInPandas(_accept_scan(key_cols), accepted_schema)
-    matches = null_safe_join(cands, accepted, key_cols + ["_rn"], "left_semi")
+    # Both sides hold a row of a key once. A semi-join would be moved below the shuffle that bounds its tasks.
+    matches = null_safe_join(cands, accepted, key_cols + ["_rn"], rows=rows)
     return matches.drop("_unkeyed") if not keys else matches
 
 

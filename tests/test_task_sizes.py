@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from driftwatch import session
 from driftwatch.functions import text
+from driftwatch.operators import patterns
 from driftwatch.operators import windows as windows_of
 from driftwatch.plans import routing, windows
 from tests.helpers import BASE, readings, records, seconds
@@ -46,3 +47,12 @@ def test_payloads_of_one_format_share_a_shape(spark):
     texts = ['{"a:1,": "x:5,", "b":12}', '{"a:1,": "", "b":-7}', '{"a":007,"b":1}', '{"a":1.5,"b":1}', '{"a":"\\"","b":1}']
     found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, t STRING").select("i", text.json_shape("t").alias("s"))
     assert [r.s for r in found.orderBy("i").collect()] == ['{"a:1,": "0", "b":0}'] * 2 + texts[2:]
+
+
+def test_detector_tasks_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 20)
+    # Half of the readings have no device, and nulls are a key of their own.
+    rows = [(0, i, 40 * i, 5, "A" if i % 2 else None, "1") for i in range(400)]
+    found = patterns.detect(readings(spark, rows), F.lit(True), patterns.Rule(2, 90_000), ["device_type", "device_id"], chunk_rows=10)
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200 and len(sizes) > 8 and max(sizes) < 50
