@@ -62,7 +62,12 @@ def scoped_readings(readings: DataFrame, rules: DataFrame) -> DataFrame:
     null-safe equi-join, whatever the number of rules. The key of the
     resulting sequence is (rule_id, key_type, key_id), with null key_type and
     key_id for rules that run over their whole scope.
+
+    Readings too warm for every rule go first. ``temp`` tells retries apart, so Spark drops them even before it
+    shuffles readings to collapse retries.
     """
+    warmest = valid_rules(rules).agg(F.max("below_temp")).first()[0]
+    readings = readings.where(F.col("temp") < F.lit(warmest))
     patterns = F.array(
         F.struct(F.col("device_type").alias("s_type"), F.col("device_id").alias("s_id")),
         F.struct(F.col("device_type").alias("s_type"), F.lit(None).cast("string").alias("s_id")),

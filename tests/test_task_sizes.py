@@ -7,6 +7,8 @@ from driftwatch import session
 from driftwatch.functions import text
 from driftwatch.operators import patterns
 from driftwatch.operators import windows as windows_of
+from driftwatch.operators.readings import distinct_readings
+from driftwatch.operators.rules import scoped_readings
 from driftwatch.plans import routing, windows
 from tests.helpers import BASE, readings, records, seconds
 
@@ -56,3 +58,13 @@ def test_detector_tasks_stay_small(spark, monkeypatch):
     found = patterns.detect(readings(spark, rows), F.lit(True), patterns.Rule(2, 90_000), ["device_type", "device_id"], chunk_rows=10)
     sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 200 and len(sizes) > 8 and max(sizes) < 50
+
+
+def test_readings_too_warm_for_any_rule_are_not_shuffled(spark):
+    rules = spark.createDataFrame([(1, "a", 2, 60_000, 5, None, None, True), (2, "b", 2, 60_000, 21, "A", None, True), (3, "broken", 0, 60_000, 90, None, None, True)],
+                                  "rule_id BIGINT, rule_name STRING, occurrences INT, duration_ms BIGINT, below_temp INT, device_type STRING, device_id STRING, per_device BOOLEAN")
+    rows = [(0, i, i, i, "A" if i % 2 else "B", "1") for i in range(40)]
+    paired = scoped_readings(distinct_readings(readings(spark, rows)), rules)
+    assert sorted((r.rule_id, r.temp) for r in paired.collect()) == [*[(1, t) for t in range(5)], *[(2, t) for t in range(1, 21, 2)]]
+    plan = paired._jdf.queryExecution().optimizedPlan().toString()
+    assert "< 21" in plan[plan.index("RepartitionByExpression"):]
