@@ -65,7 +65,7 @@ class Arrivals:
         readings.withColumn("hour", hour).write.mode("overwrite").partitionBy("hour").parquet(f"{self.folder}/arrived/batch_id={batch_id}")
         own = spark.read.schema(f"{READING_SCHEMA}, hour BIGINT").parquet(f"{self.folder}/arrived/batch_id={batch_id}")
         before = self._mark(spark, batch_id)
-        write_part(own.where(F.unix_millis("ts") < before).drop("hour"), self.folder, "late", batch_id)
+        write_part(own.where((F.col("hour") <= before // _HOUR_MS) & (F.unix_millis("ts") < before)).drop("hour"), self.folder, "late", batch_id)
         write_part(own.agg(F.unix_millis(F.max("ts")).alias("seen_ms")), self.folder, "marks", batch_id)
         released = self._between(spark, before, self._mark(spark, batch_id + 1), batch_id)
         return distinct_readings(released, released.count())
@@ -123,7 +123,7 @@ class RepetitionAlerts:
     readings are one sequence, which the detector still cuts into chunks.
 
     Released rows follow all earlier ones in time. What a later match can still use of those is stored as ``open``: per key
-    the last N - 1 rows after its last match.
+    the last N - 1 rows after its last match, if they are within the duration of what is still to be released.
     """
 
     arrivals: Arrivals
@@ -137,17 +137,22 @@ class RepetitionAlerts:
         self.match(self.arrivals.add(readings, batch_id), batch_id)
 
     def match(self, released: DataFrame, batch_id: int) -> None:
+        rows, matches = self._alert(released, batch_id)
+        write_part(self._still_open(rows, matches, batch_id), self.arrivals.folder, "open", batch_id)
+
+    def _alert(self, released: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Write the alerts of a micro-batch; returns the rows it looked at and their matches."""
         rows = cut_lineage(self._with_open(released, batch_id))
         matches = cut_lineage(self._matches(rows))
         write_part(self.shape(matches), self.arrivals.folder, "alerts", batch_id)
-        write_part(self._still_open(rows, matches), self.arrivals.folder, "open", batch_id)
+        return rows, matches
 
     def close(self, spark: SparkSession) -> DataFrame:
         """Match the rows that still wait, as the input has ended, and return the alerts table.
 
         Their alerts go where the next micro-batch would put its own, so if the stream goes on after all, it replaces them.
         """
-        self.match(self.arrivals.waiting(spark), self.arrivals.next_batch(spark))
+        self._alert(self.arrivals.waiting(spark), self.arrivals.next_batch(spark))
         return spark.read.parquet(f"{self.arrivals.folder}/alerts").drop("batch_id")
 
     def _matches(self, rows: DataFrame) -> DataFrame:
@@ -162,8 +167,11 @@ class RepetitionAlerts:
             return rows
         return rows.unionByName(spark.read.schema(rows.schema).parquet(f"{self.arrivals.folder}/open/batch_id={before}"))
 
-    def _still_open(self, rows: DataFrame, matches: DataFrame) -> DataFrame:
+    def _still_open(self, rows: DataFrame, matches: DataFrame, batch_id: int) -> DataFrame:
         keys = list(self.keys) or ["_all"]
+        # Rows to come are not before the mark, so whatever is a whole duration behind it can't match any of them.
+        mark = self.arrivals._mark(rows.sparkSession, batch_id + 1)
+        rows = rows.where(F.unix_millis("ts") >= F.lit(mark) - F.col("_rule_d") / 1000)
         rows, matches = (df if self.keys else df.withColumn("_all", F.lit(0)) for df in (rows, matches))
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in ORDER]))
         # A bound on the row number lets each task pass on no more rows of a key than can be needed.

@@ -62,6 +62,13 @@ def test_late_readings_and_the_end_of_input(spark, scratch):
     assert _pairs(job.close(spark)) == [(0, 1), (3, 6)]
 
 
+def test_only_rows_that_can_still_match_stay_open(spark, scratch):
+    job = RepetitionAlerts(Arrivals(scratch, delay_ms=3_600_000), streams.cold_by_rule(PAIR), 2, streams.device_alerts, ("device_type", "device_id"))
+    job(readings(spark, [(0, 0, 100, 10, "B", "1"), (0, 1, 3590, 11, "A", "1"), (0, 2, 3610, 12, "A", "1"), (0, 3, 7200, 12, "C", "1")]), 0)
+    assert [r.offset for r in spark.read.parquet(f"{scratch}/open").collect()] == [1]
+    assert _pairs(job.close(spark)) == [(1, 2)]
+
+
 def test_windows_are_counted_once_complete(spark, scratch):
     rows = [(0, i, t, 5 + i, "A", "1") for i, t in enumerate([0, 14, 15, 29, 7000, 16, 9000])]
     job = WindowCounts(Arrivals(scratch, delay_ms=60_000, step_ms=15_000), windows.device_window_counts)
