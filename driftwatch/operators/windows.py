@@ -8,7 +8,7 @@ The same functions serve batch and streaming inputs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwatch.operators.ordered import with_running
@@ -115,17 +115,24 @@ def type_temp_stats(readings: DataFrame, width: str = "1 minute") -> DataFrame:
 def published_and_corrected(readings: DataFrame, late: DataFrame, width: str = "15 seconds", below: int = 21, rows: int | None = None) -> DataFrame:
     """Window counts per device without and with late readings, and whether the window has any (``late``).
 
-    ``late`` holds the log records (topic, partition, offset) that came too late. A reading sent more than once is late
-    only if all its records are.
+    ``late`` holds the readings whose log records (topic, partition, offset) came too late. A reading sent more than once is late
+    only if all its records are. Both tables are shuffled once, by device and window, and all that follows is grouped within these.
     """
-    record = ["topic", "partition", "offset"]
-    flagged = readings.join(late.select(*record).distinct().withColumn("_late", F.lit(True)), record, "left")
-    once = deal_out(flagged, rows, *DEVICE, "ts", "temp").groupBy(*DEVICE, "ts", "temp").agg(F.bool_and(F.coalesce("_late", F.lit(False))).alias("_late"))
+    reading, record = ["ts", *DEVICE, "temp", "_start"], ["topic", "partition", "offset"]
+    columns = [*DEVICE, "ts", "temp", *record]
+    came = readings.select(*columns, F.lit(False).alias("_behind"))
+    both = came.unionByName(late.dropna(subset=record).select(*columns, F.lit(True).alias("_behind")))
+    dealt = deal_out(both.withColumn("_start", F.window("ts", width)["start"]), rows, *DEVICE, "_start")
+    # These window functions share one sort, which needs less memory than grouping by records and again by readings.
+    marked = dealt.withColumn("_late", F.bool_or("_behind").over(Window.partitionBy(*reading, *record))).where(~F.col("_behind"))
+    copies = Window.partitionBy(*reading).orderBy(*record)
+    all_late = F.bool_and("_late").over(copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    once = marked.select(*reading, all_late.alias("_late"), F.row_number().over(copies).alias("_copy")).where("_copy = 1")
     on_time, cold = ~F.col("_late"), is_cold(below)
     return windowed(once, width, [
         F.count_if(on_time).alias("n_published"), F.count_if(on_time & cold).alias("cold_published"),
         F.count("*").alias("n"), F.count_if(cold).alias("cold"), F.bool_or("_late").alias("late"),
-    ], keys=DEVICE, rows=rows)
+    ], keys=[*DEVICE, "_start"]).drop("_start")
 
 
 def merge_windows(stored: DataFrame, corrections: DataFrame) -> DataFrame:

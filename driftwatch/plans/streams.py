@@ -258,7 +258,8 @@ def _hourly_lateness(spark: SparkSession, data_dir: str, delay_ms: int) -> Hourl
 
 def late_rows_table_stream(spark: SparkSession, data_dir: str, delay_ms: int = 600_000) -> DataFrame:
     """Every reading that arrived behind the watermark, with the number of the log hour that set it aside."""
-    return _hourly_lateness(spark, data_dir, delay_ms).late(spark)
+    late = _hourly_lateness(spark, data_dir, delay_ms).late(spark)
+    return late.select("topic", "partition", "offset", "log_ts", "ts", "device", "temp", "batch_id")
 
 
 def late_window_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from driftwatch.operators.readings import clock_fault_reason
 from driftwatch.session import cut_lineage, hour_start
 from driftwatch.streaming.tables import first_time, read_parts, write_part
 
-_LATE = ("topic STRING, partition INT, offset BIGINT, log_ts TIMESTAMP, ts TIMESTAMP, device STRING, temp INT, hour_number BIGINT")
+_LATE = ("topic STRING, partition INT, offset BIGINT, log_ts TIMESTAMP, ts TIMESTAMP, device_type STRING, device_id STRING, temp INT, hour_number BIGINT")
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ class HourlyLateness:
         spark = decoded.sparkSession
         usable = F.col("reason").isNull() & clock_fault_reason().isNull()
         rows = cut_lineage(decoded.select("topic", "partition", "offset", "log_ts", F.when(usable, F.col("ts")).alias("ts"),
-                                          F.concat_ws("/", "device_type", "device_id").alias("device"), "temp", hour_start("log_ts").alias("hour")))
+                                          "device_type", "device_id", "temp", hour_start("log_ts").alias("hour")))
         write_part(rows.groupBy("hour").agg(F.max("ts").alias("largest")), self.folder, "hours", batch_id)
         hours = read_parts(spark, self.folder, "hours", "hour TIMESTAMP, largest TIMESTAMP").where(F.col("batch_id") <= batch_id)
         # One row per hour of log, so one task can put them in order.
@@ -44,5 +44,6 @@ class HourlyLateness:
         write_part(first_time(late, stored), self.folder, "late", batch_id)
 
     def late(self, spark: SparkSession) -> DataFrame:
-        """The table of late readings; ``batch_id`` is the number of the log hour."""
-        return read_parts(spark, self.folder, "late", _LATE).drop("batch_id").withColumnRenamed("hour_number", "batch_id")
+        """The table of late readings; ``device`` is type and ID in one, and ``batch_id`` the number of the log hour."""
+        found = read_parts(spark, self.folder, "late", _LATE).drop("batch_id").withColumnRenamed("hour_number", "batch_id")
+        return found.withColumn("device", F.concat_ws("/", "device_type", "device_id"))

@@ -79,3 +79,16 @@ def test_extract_equal_emits_text(spark):
 
     df = readings(spark, [(0, 0, 0, 11, "A", "1"), (0, 1, 1, 12, "A", "1"), (0, 2, 2, 11, "B", "2")])
     assert [r.temp for r in routing.extract_equal(df, "temp", 11).collect()] == ["11", "11"]
+
+
+def test_windows_are_corrected_by_late_readings(spark):
+    rows = [(0, 0, 1, 10, "A", "1"), (0, 1, 2, 30, "A", "1"), (0, 1, 2, 30, "A", "1"),  # offset 1 was landed twice
+            (0, 2, 3, 5, "A", "1"), (1, 2, 3, 5, "A", "1"),  # sent twice, late once
+            (0, 4, 20, 7, "A", "1"), (1, 4, 20, 7, "A", "1"),  # sent twice, late twice
+            (0, 5, 50, 7, None, "1"), (0, 6, 51, 8, None, "1"), (None, 7, 52, 9, None, "1"), (0, 8, 1, 9, "A/1", "")]
+    late = [rows[1], rows[3], rows[5], rows[6], rows[7], rows[9], (0, 9, 1, 1, "A", "1")]  # the last one is no reading of this table
+    found = windows.published_and_corrected(readings(spark, rows), readings(spark, late), rows=len(rows))
+    got = {(r.device_type, seconds(r.window_start)): (r.n_published, r.cold_published, r.n, r.cold, r.late) for r in found.collect()}
+    assert got == {("A", 0): (2, 2, 3, 2, True), ("A", 15): (0, 0, 1, 1, True), (None, 45): (2, 2, 3, 3, True), ("A/1", 0): (1, 1, 1, 1, False)}
+    # However many readings are late, no table is shuffled again to find them.
+    assert found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange") == 1
