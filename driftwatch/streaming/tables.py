stream_ingest_readings: look up landing repeats in one pass

Symptom: Each micro-batch read, sorted and shuffled its decoded records twice before it stored them.
Evidence: Records beyond the largest stored offset and those behind it went through two branches, and both removed repeats from the whole micro-batch again.
Fix: New records are shuffled once by topic, partition and offset. Repeats within the micro-batch and of stored records are both removed there. All streams that skip landing repeats gain from this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1686 -> 1615 s, shuffle 4.39 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 8.07 -> 6.44 GB, longest task 31 -> 38 s, peak JVM execution memory of a task 638 -> 369 MB; at 6 GB of input CPU 8078 -> 6366 s, shuffle 26.80 -> 10.22 GB, spill 2.86 -> 0.00 GB, read 48.85 -> 39.01 GB, longest task 62 -> 59 s, peak JVM execution memory of a task 772 -> 537 MB; with hot keys, at 1 GB of input CPU 1586 -> 1257 s, shuffle 4.38 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 8.07 -> 6.44 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 638 -> 369 MB.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from driftwatch.session import path_exists
 from driftwatch.sources.topic import RECORD_ID
@@ -24,11 +23,8 @@ def read_parts(spark: SparkSession, folder: str, table: str, schema: str) -> Dat
 def first_time(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows whose log record is not ``stored`` yet, each record once.
 
-    A landing that restarts writes records again. Only a record at or below the largest offset stored for its partition
-    can be such a repeat, so only those are looked up.
+    A landing that restarts writes records again, as identical rows. New rows are shuffled once, by record, and both their repeats and
+    those of stored records are found there.
     """
-    reached = stored.groupBy("topic", "partition").agg(F.max("offset").alias("_reached"))
-    rows = rows.dropDuplicates(RECORD_ID).join(reached, ["topic", "partition"], "left")
-    ahead = F.col("_reached").isNull() | (F.col("offset") > F.col("_reached"))
-    back = rows.where(~ahead).join(stored.select(*RECORD_ID), RECORD_ID, "left_anti")
-    return rows.where(ahead).unionByName(back).drop("_reached")
+    once = rows.repartition(*RECORD_ID).dropDuplicates(RECORD_ID)
+    return once.join(stored.select(*RECORD_ID), RECORD_ID, "left_anti")

@@ -12,6 +12,7 @@ from driftwatch.streaming.latest import LatestReadings
 from driftwatch.streaming.packet_pairs import PacketAlerts
 from driftwatch.streaming.replay import replay
 from driftwatch.streaming.sources import print_stream
+from driftwatch.streaming.tables import first_time
 from tests.helpers import BASE, readings, records
 
 PAIR = patterns.Rule(2, 60_000)
@@ -146,3 +147,12 @@ def test_stream_on_the_console(spark, scratch):
     query = print_stream(spark.readStream.schema("id BIGINT").parquet(f"{scratch}/in"), f"{scratch}/progress")
     query.awaitTermination()
     assert query.exception() is None and sum(p["numInputRows"] for p in query.recentProgress) == 3
+
+
+def test_repeats_of_stored_records_are_found_in_one_pass(spark):
+    rows = [("t", 0, 5, 1, b"new"), ("t", 0, 5, 1, b"new"), ("t", 0, 2, 1, b"stored"), ("t", 0, 3, 1, b"came late"), ("t", 1, 2, 1, None), (None, 0, 2, 1, b"no topic"), (None, 0, 2, 1, b"no topic")]
+    stored = [("t", 0, 2, 1, b"stored"), ("t", 0, 4, 1, b"stored"), (None, 0, 2, 1, b"no topic")]
+    found = first_time(records(spark, rows), records(spark, stored))
+    assert sorted((r.topic or "", r.partition, r.offset) for r in found.collect()) == [("", 0, 2), ("t", 0, 3), ("t", 0, 5), ("t", 1, 2)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Scan ExistingRDD") == 2
